@@ -58,8 +58,8 @@ def compare(spark_df, sql: str, data_dir: str, rel: float = 1e-6) -> tuple[bool,
     """Multiset equality of rows, floats equal within a relative tolerance."""
     cols, ref = duckdb_rows(sql, data_dir)
     got = spark_df.select(*cols).collect()
-    a = sorted((tuple(_norm(v, 4) for v in r), tuple(_norm(v, 15) for v in r)) for r in got)
-    b = sorted((tuple(_norm(v, 4) for v in r), tuple(_norm(v, 15) for v in r)) for r in ref)
+    a = [(tuple(_norm(v, 4) for v in r), tuple(_norm(v, 15) for v in r)) for r in got]
+    b = [(tuple(_norm(v, 4) for v in r), tuple(_norm(v, 15) for v in r)) for r in ref]
     a = sorted(a, key=lambda t: _key(t[0]))
     b = sorted(b, key=lambda t: _key(t[0]))
     if len(a) != len(b):

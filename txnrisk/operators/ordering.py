@@ -29,6 +29,18 @@ from txnrisk.functions.columns import seeded_key
 _PRE = Window.unboundedPreceding
 
 
+def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` with null-safe equality (group values may be null).
+
+    The small side's keys are renamed first, so joining two tables derived from one source
+    stays unambiguous.
+    """
+    keys = list(keys)
+    renamed = small.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in small.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_j_{k}")) for k in keys]
+    return big.join(renamed, cond, "inner").drop(*[f"_j_{k}" for k in keys])
+
+
 def seeded_rank(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -55,11 +67,7 @@ def seeded_rank(
         F.coalesce(F.sum("_rk_n").over(w.rowsBetween(_PRE, -1)), F.lit(0)).alias("_rk_off"),
         *([F.sum("_rk_n").over(Window.partitionBy(*group_cols)).alias(total_col)] if total_col else []),
     )
-    # null-safe join keys: group values may be null
-    cond = [keyed[c].eqNullSafe(offsets[c]) for c in [*group_cols, "_rk_bucket"]]
-    joined = keyed.join(offsets, cond, "inner").select(
-        keyed["*"], offsets["_rk_off"], *([offsets[total_col]] if total_col else [])
-    )
+    joined = join_small(keyed, offsets, [*group_cols, "_rk_bucket"])
     inner = Window.partitionBy(*group_cols, "_rk_bucket").orderBy("_rk_key", *tiebreak)
     return joined.withColumn(rank_col, (F.col("_rk_off") + F.row_number().over(inner)).cast("long")).drop(
         "_rk_key", "_rk_bucket", "_rk_off"
@@ -109,10 +117,8 @@ def running_totals(
     splits = df.groupBy(*group_cols).agg(
         F.percentile_approx(value_col, probs, 10 * buckets).alias("_rt_splits")
     )
-    cond = [df[c].eqNullSafe(splits[c]) for c in group_cols]
     with_bucket = (
-        df.join(splits, cond, "inner")
-        .select(df["*"], splits["_rt_splits"])
+        join_small(df, splits, group_cols)
         .withColumn(
             "_rt_bucket",
             F.size(F.filter("_rt_splits", lambda s: s <= F.col(value_col))).cast("int"),
@@ -128,10 +134,7 @@ def running_totals(
         *[F.coalesce(F.sum(c).over(wb.rowsBetween(_PRE, -1)), F.lit(0)).alias(f"_rt_off_{c}") for c in sum_cols],
         *[F.sum(c).over(wg).alias(f"{c}_total") for c in sum_cols],
     )
-    cond = [with_bucket[c].eqNullSafe(offsets[c]) for c in [*group_cols, "_rt_bucket"]]
-    joined = with_bucket.join(offsets, cond, "inner").select(
-        with_bucket["*"], *[offsets[c] for c in offsets.columns if c not in group_cols and c != "_rt_bucket"]
-    )
+    joined = join_small(with_bucket, offsets, [*group_cols, "_rt_bucket"])
     wi = Window.partitionBy(*group_cols, "_rt_bucket").orderBy(value_col).rowsBetween(_PRE, -1)
     out = joined.withColumns(
         {f"{c}_below": F.col(f"_rt_off_{c}") + F.coalesce(F.sum(c).over(wi), F.lit(0)) for c in sum_cols}
@@ -170,16 +173,15 @@ def exact_quantiles(
         .withColumn("_q_lo", F.floor("_q_pos"))
         .withColumn("_q_hi", F.ceil("_q_pos"))
     )
-    cond = [ranked[c].eqNullSafe(targets[c]) for c in group_cols]
-    hit = ranked.join(targets, cond, "inner").select(
-        *[targets[c] for c in group_cols],
-        targets["p"],
-        targets["_q_pos"],
-        targets["_q_lo"],
-        targets["_q_hi"],
-        ranked[value_col].alias("_q_v"),
-        ranked["_q_n_below"].alias("_q_b"),
-        ranked["_q_n"].alias("_q_c"),
+    hit = join_small(ranked, targets, group_cols).select(
+        *group_cols,
+        "p",
+        "_q_pos",
+        "_q_lo",
+        "_q_hi",
+        F.col(value_col).alias("_q_v"),
+        F.col("_q_n_below").alias("_q_b"),
+        F.col("_q_n").alias("_q_c"),
     )
 
     # a distinct value covers the 0-based positions [below, below + n - 1]

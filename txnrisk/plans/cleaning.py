@@ -22,7 +22,7 @@ from txnrisk.operators.cleaning import (
     wallet_domain_ok,
     wallet_quarantine,
 )
-from txnrisk.sources.tables import output_dir, read_table, stored_columns, table_path
+from txnrisk.sources.tables import committed, materialize, output_dir, read_table, stored_columns, table_path
 
 
 class ValidationFailed(ValueError):
@@ -56,7 +56,10 @@ def wallet_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, source: DataFrame, spec: CleaningSpec, out: str, extra=None) -> DataFrame:
-    """Write the clean table and its audit row from one grouped pass over the source."""
+    """Write the clean table and its audit row from one grouped pass over the source (skipped
+    when both were already written for the same input)."""
+    if committed(spark, f"{out}/clean") and committed(spark, f"{out}/audit"):
+        return spark.read.parquet(f"{out}/clean")
     tagged = tagged_distinct(source, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keep = F.col("_reason").isNull()
@@ -86,7 +89,7 @@ def wallet_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "wallet_txns")
     src = wallet_source(spark, data_dir)
     out = output_dir(spark, "wallet_clean", path)
-    wallet_quarantine(src).write.mode("overwrite").parquet(f"{out}/quarantine")
+    materialize(spark, f"{out}/quarantine", lambda: wallet_quarantine(src))
     return _ingest(spark, src, WALLET_SPEC, out, extra=wallet_domain_ok())
 
 

@@ -1,0 +1,143 @@
+"""Whole experiment and cross-validation jobs, and SMOTE oversampling of card training rows.
+
+An experiment run: clean -> features -> stratified split (persisted) -> optional oversampling
+of train only -> fit each configured detector on train -> score every split -> one evaluation
+pass over all (model, split) pairs -> run and metric rows appended to the registry. Train
+metrics are computed on the original train rows, never on synthetic ones; any setting chosen
+from data is chosen on 'val'.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnrisk.functions.columns import seeded_key
+from txnrisk.operators import isolation as IF
+from txnrisk.operators import metrics as M
+from txnrisk.operators import models as ML
+from txnrisk.operators.ordering import seeded_rank
+from txnrisk.operators.rules import card_rules
+from txnrisk.operators.smote import smote
+from txnrisk.operators.splits import oversample_minority
+from txnrisk.plans.cleaning import card_ingest_clean
+from txnrisk.plans.detectors import CARD_MODEL_FEATURES, SEED, card_split
+from txnrisk.plans.evaluation import registry_metric_rows
+from txnrisk.sources.schemas import CARD_COLUMNS, CARD_FEATURES
+from txnrisk.sources.tables import materialize, output_dir, table_path
+
+DEFAULT_RUN = {
+    "dataset": "creditcard",
+    "feature_version": "v1",
+    "resampling": "none",
+    "models": ["rules", "random_forest", "isolation_forest"],
+}
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean card rows plus synthetic fraud rows interpolated towards one of the 5 nearest
+    fraud neighbours, until both classes are equally large."""
+    clean = card_ingest_clean(spark, data_dir)
+    return smote(clean, CARD_FEATURES, "Class", k=5, seed=SEED).select(*CARD_COLUMNS, "is_synthetic")
+
+
+def _resample(train: DataFrame, method: str) -> DataFrame:
+    if method == "none":
+        return train
+    if method == "random_oversample":
+        ranked = seeded_rank(train, ["Class"], seeded_key(SEED, F.to_json(F.struct(*CARD_FEATURES))), [], "_rk")
+        return oversample_minority(ranked, "Class", "_rk").drop("_rk", "copy")
+    if method == "smote":
+        return smote(train.select(*CARD_MODEL_FEATURES, "Class"), CARD_MODEL_FEATURES, "Class", seed=SEED).drop(
+            "is_synthetic"
+        )
+    raise ValueError(f"unknown resampling method: {method}")
+
+
+def _score_model(name: str, train: DataFrame, rows: DataFrame) -> DataFrame:
+    """(split, label, score, prediction) of every row for one detector fitted on ``train``."""
+    if name == "rules":
+        s = card_rules(rows)
+    elif name == "random_forest":
+        s = ML.score(ML.fit_random_forest(train, CARD_MODEL_FEATURES, "Class", seed=SEED), rows)
+    elif name == "isolation_forest":
+        model = IF.fit_isolation_forest(train.select(*CARD_FEATURES), CARD_FEATURES, seed=SEED)
+        s = IF.score_isolation(rows, model).withColumn("score", F.col("normalized").cast("double"))
+    else:
+        raise ValueError(f"unknown model type: {name}")
+    return s.select("split", F.col("Class").alias("label"), "score", F.col("prediction").cast("int"))
+
+
+def experiment_run(spark: SparkSession, data_dir: str, config: dict | None = None) -> DataFrame:
+    """Run the configured card experiment; returns one evaluation row per (model, split) and
+    appends run and metric rows to the registry tables."""
+    cfg = {**DEFAULT_RUN, **(config or {})}
+    unknown = set(cfg) - set(DEFAULT_RUN)
+    if unknown:
+        raise ValueError(f"unknown settings: {sorted(unknown)}")
+    split = card_split(spark, data_dir)
+    train = split.where(F.col("split") == "train")
+    fit_rows = _resample(train, cfg["resampling"])
+    scored = None
+    for name in cfg["models"]:
+        s = _score_model(name, fit_rows, split).withColumn("model_type", F.lit(name))
+        scored = s if scored is None else scored.unionByName(s)
+    out = output_dir(spark, "experiment_scores", table_path(data_dir, "card_txns"), params=json.dumps(cfg, sort_keys=True))
+    stored = materialize(spark, out, lambda: scored)
+    report = M.evaluation_report(stored, ["model_type", "split"])
+    run_ids = {m: int(hashlib.sha1(f"{out}|{m}".encode()).hexdigest()[:15], 16) for m in cfg["models"]}
+    registry = f"{out}-registry"
+    runs = spark.createDataFrame(
+        [
+            (
+                run_ids[m],
+                f"{cfg['dataset']}_{m}",
+                m,
+                cfg["dataset"],
+                cfg["feature_version"],
+                json.dumps({"resampling": cfg["resampling"]}),
+                SEED,
+                "success",
+                "val",
+            )
+            for m in cfg["models"]
+        ],
+        "experiment_id bigint, experiment_name string, model_type string, dataset string, feature_version string, "
+        "hyperparameters string, random_seed int, status string, selection_split string",
+    ).withColumn("started_at", F.current_timestamp())
+    materialize(spark, f"{registry}/experiments", lambda: runs)
+    ids = spark.createDataFrame(list(run_ids.items()), "model_type string, experiment_id bigint")
+    metric_rows = registry_metric_rows(report.join(ids, ["model_type"]))
+    materialize(spark, f"{registry}/model_metrics", lambda: metric_rows)
+    return report
+
+
+CV_FOLDS = 5
+
+
+def cross_validation_run(spark: SparkSession, data_dir: str, folds: int = CV_FOLDS) -> DataFrame:
+    """Stratified k-fold over the prepared card table: a fresh random forest per fold fitted
+    on the other folds, scored on the held-out fold; per-fold metrics (returned) and their mean
+    and sample std (written beside them)."""
+    if folds < 2:
+        raise ValueError("k must be at least 2")
+    prepared = card_split(spark, data_dir).drop("split")
+    key = seeded_key(SEED, F.to_json(F.struct(*CARD_FEATURES)))
+    ranked = seeded_rank(prepared, ["Class"], key, [], "_rk")
+    assigned = ranked.withColumn("fold", F.pmod(F.col("_rk") - 1, F.lit(folds)).cast("int")).drop("_rk")
+    out = output_dir(spark, "cross_validation", table_path(data_dir, "card_txns"), params=f"k={folds}")
+    table = materialize(spark, f"{out}/folds", lambda: assigned)
+    scored = None
+    for f in range(folds):
+        model = ML.fit_random_forest(table.where(F.col("fold") != f), CARD_MODEL_FEATURES, "Class", seed=SEED)
+        s = ML.score(model, table.where(F.col("fold") == f)).select(
+            "fold", F.col("Class").alias("label"), "score", F.col("prediction").cast("int")
+        )
+        scored = s if scored is None else scored.unionByName(s)
+    scores = materialize(spark, f"{out}/scores", lambda: scored.withColumn("experiment_id", F.lit(0).cast("bigint")))
+    per_fold = M.fold_metrics(scores).drop("experiment_id")
+    materialize(spark, f"{out}/summary", lambda: M.fold_summary(M.fold_metrics(scores)).drop("experiment_id"))
+    return per_fold

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from txnrisk.functions import features as FX
 from txnrisk.operators.deciles import add_amount_decile
 from txnrisk.operators.history import HISTORY_COLUMNS, add_account_history
-from txnrisk.operators.scaling import apply_scalers, apply_type_encoder, fit_scalers, fit_type_encoder, save_scalers
+from txnrisk.operators.scaling import apply_scalers, apply_type_encoder, fit_scalers, fit_type_encoder
 from txnrisk.plans.cleaning import card_ingest_clean, wallet_clean, wallet_ingest_clean
 from txnrisk.sources.schemas import CARD_COLUMNS, CARD_FEATURES, WALLET_COLUMNS
-from txnrisk.sources.tables import output_dir, read_table, table_path
+from txnrisk.sources.tables import materialize, output_dir, read_table, table_path
 
 
 def card_temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,28 +133,23 @@ WALLET_FEATURE_COLUMNS = [
 def card_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card feature job: clean table from the ingest job plus features, written as a table."""
     out = output_dir(spark, "card_features", table_path(data_dir, "card_txns"))
-    card_features(card_ingest_clean(spark, data_dir)).select(*CARD_FEATURE_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(out)
-    return spark.read.parquet(out)
+    clean = card_ingest_clean(spark, data_dir)
+    return materialize(spark, out, lambda: card_features(clean).select(*CARD_FEATURE_COLUMNS))
 
 
 def wallet_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mobile-money feature job: clean table from the ingest job plus features, written."""
     out = output_dir(spark, "wallet_features", table_path(data_dir, "wallet_txns"))
-    wallet_features(wallet_ingest_clean(spark, data_dir)).select(*WALLET_FEATURE_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(out)
-    return spark.read.parquet(out)
+    clean = wallet_ingest_clean(spark, data_dir)
+    return materialize(spark, out, lambda: wallet_features(clean).select(*WALLET_FEATURE_COLUMNS))
 
 
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard / min-max / robust parameters of the card features, fitted on clean rows and
     stored as a table."""
-    params = fit_scalers(card_ingest_clean(spark, data_dir), CARD_FEATURES)
+    clean = card_ingest_clean(spark, data_dir)
     path = output_dir(spark, "card_scalers", table_path(data_dir, "card_txns"))
-    save_scalers(params, path)
-    return spark.read.parquet(path)
+    return materialize(spark, path, lambda: fit_scalers(clean, CARD_FEATURES))
 
 
 def scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:

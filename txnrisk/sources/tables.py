@@ -7,11 +7,12 @@ pass an explicit schema, so no inference pass runs and filters / projections rea
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from txnrisk.sources.schemas import SCHEMAS
 
@@ -67,30 +68,46 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Stable output folder of a job for the given inputs: reruns overwrite the same place."""
-    digest = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tables/{job}-{digest}"
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """The data files behind a table path (their names change when the table is rewritten)."""
+    try:
+        return ",".join(sorted(spark.read.parquet(path).inputFiles()))
+    except AnalysisException:
+        return path
 
 
-def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job (stream checkpoints, staged writes)."""
-    return f"{checkpoint_root(spark)}/scratch/{job}-{uuid.uuid4().hex}"
+def output_dir(spark: SparkSession, job: str, *inputs: str, params: str = "") -> str:
+    """Output folder of a job for the given input tables and parameters.
+
+    The name derives from the inputs' data files and the parameters, so a rerun on unchanged
+    inputs addresses the same folder and a changed input gets a new one.
+    """
+    key = "|".join([*(fingerprint(spark, p) for p in inputs), params])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tables/{job}-{digest}"
+
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` completed (its success marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
 
+def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write ``build()`` to ``path`` unless a completed write is already there, then read it.
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    Writing cuts the lineage: later stages start from the stored table, and a lost executor
+    recomputes from it instead of from the sources. A rerun on the same inputs reads the same
+    rows back and never appends twice.
+    """
+    if not committed(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder or file exists, through Hadoop's file system API."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def scratch_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job (stream checkpoints, staged writes)."""
+    return f"{checkpoint_root(spark)}/scratch/{job}-{uuid.uuid4().hex}"
