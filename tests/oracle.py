@@ -16,7 +16,7 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -60,8 +60,8 @@ def compare(spark_df, sql: str, data_dir: str, rel: float = 1e-6) -> tuple[bool,
     got = spark_df.select(*cols).collect()
     a = [(tuple(_norm(v, 4) for v in r), tuple(_norm(v, 15) for v in r)) for r in got]
     b = [(tuple(_norm(v, 4) for v in r), tuple(_norm(v, 15) for v in r)) for r in ref]
-    a = sorted(a, key=lambda t: _key(t[0]))
-    b = sorted(b, key=lambda t: _key(t[0]))
+    a = sorted(a, key=lambda t: _key(t[1]))
+    b = sorted(b, key=lambda t: _key(t[1]))
     if len(a) != len(b):
         return False, f"spark {len(a)} rows, reference {len(b)}: {a[:3]} vs {b[:3]}"
     for (ka, ra), (kb, rb) in zip(a, b):

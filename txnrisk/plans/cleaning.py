@@ -135,21 +135,6 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the clean tables and audit rows, used to test the jobs.
-CARD_CLEAN_SQL = """
-SELECT DISTINCT * FROM card_txns
-WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(Time) AND NOT isnan(Amount)
-  AND NOT isnan(COLUMNS('^V[0-9]+$')) AND Amount > 0 AND Class IN (0, 1)
-"""
-
-WALLET_CLEAN_SQL = """
-SELECT DISTINCT * FROM wallet_txns
-WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(amount) AND NOT isnan(oldbalanceOrg)
-  AND NOT isnan(newbalanceOrig) AND NOT isnan(oldbalanceDest) AND NOT isnan(newbalanceDest)
-  AND amount >= 0 AND isFraud IN (0, 1) AND isFlaggedFraud IN (0, 1)
-  AND type IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
-"""
-
-
 def _missing_sql(columns: list[str], doubles: set[str]) -> str:
     return " OR ".join(f"{c} IS NULL" + (f" OR isnan({c})" if c in doubles else "") for c in columns)
 
@@ -174,14 +159,28 @@ FROM t
 """
 
 
+_CARD_DOUBLES = set(CARD_SPEC.columns) - {"Class"}
+_WALLET_DOUBLES = {"amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"}
+
+CARD_CLEAN_SQL = f"""
+SELECT DISTINCT * FROM card_txns
+WHERE NOT ({_missing_sql(list(CARD_SPEC.columns), _CARD_DOUBLES)}) AND Amount > 0 AND Class IN (0, 1)
+"""
+
+WALLET_CLEAN_SQL = f"""
+SELECT DISTINCT * FROM wallet_txns
+WHERE NOT ({_missing_sql(list(WALLET_SPEC.columns), _WALLET_DOUBLES)}) AND amount >= 0 AND isFraud IN (0, 1)
+  AND isFlaggedFraud IN (0, 1) AND type IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')
+"""
+
 CARD_CLEANING_REPORT_SQL = _report_sql(
-    "card_txns", "creditcard", CARD_SPEC.columns, set(CARD_SPEC.columns) - {"Class"}, "Amount <= 0", "Class"
+    "card_txns", "creditcard", list(CARD_SPEC.columns), _CARD_DOUBLES, "Amount <= 0", "Class"
 )
 WALLET_CLEANING_REPORT_SQL = _report_sql(
     "wallet_txns",
     "paysim",
-    WALLET_SPEC.columns,
-    {"amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"},
+    list(WALLET_SPEC.columns),
+    _WALLET_DOUBLES,
     "amount < 0",
     "isFraud",
 )
