@@ -29,14 +29,23 @@ from txnrisk.functions.columns import seeded_key
 _PRE = Window.unboundedPreceding
 
 
+# Largest bucket table (rows) that is broadcast; beyond it the join shuffles and adaptive
+# execution splits skewed partitions.
+BROADCAST_ROWS = 200_000
+
+
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` with null-safe equality (group values may be null).
+    """Inner join of a large table with a per-group table on ``keys`` (null-safe equality).
 
-    The small side's keys are renamed first, so joining two tables derived from one source
-    stays unambiguous.
+    The per-group table is cached and counted first. Within ``BROADCAST_ROWS`` it is broadcast,
+    so rows of a heavy group never meet in one task; a larger one is joined by shuffle. Keys
+    are renamed first, so joining two tables derived from one source stays unambiguous.
     """
     keys = list(keys)
     renamed = small.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in small.columns if c not in keys])
+    renamed = renamed.cache()
+    if renamed.count() <= BROADCAST_ROWS:
+        renamed = F.broadcast(renamed)
     cond = [F.col(k).eqNullSafe(F.col(f"_j_{k}")) for k in keys]
     return big.join(renamed, cond, "inner").drop(*[f"_j_{k}" for k in keys])
 
