@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import compare
-from txnrisk.plans import cleaning, evaluation, features
+from txnrisk.plans import cleaning, evaluation, features, landing, profiling
 
 WALLET = cleaning.WALLET_CLEAN_SQL
 
@@ -22,6 +22,13 @@ CASES = {
     "confusion": (evaluation.confusion_metrics, evaluation.CONFUSION_METRICS_SQL),
     "cv_folds": (evaluation.cv_fold_metrics, evaluation.CV_FOLD_METRICS_SQL),
     "rule_sweep": (evaluation.rule_threshold_sweep, evaluation.RULE_THRESHOLD_SWEEP_SQL),
+    "split_assign": (landing.stratified_split_assign, landing.STRATIFIED_SPLIT_ASSIGN_SQL),
+    "sample": (landing.stratified_sample, landing.STRATIFIED_SAMPLE_SQL),
+    "kfold": (landing.stratified_kfold_assign, landing.STRATIFIED_KFOLD_ASSIGN_SQL),
+    "quarantine": (landing.raw_transactions_quarantine, landing.RAW_TRANSACTIONS_QUARANTINE_SQL),
+    "upsert": (landing.raw_transactions_upsert, landing.RAW_TRANSACTIONS_UPSERT_SQL),
+    "describe": (profiling.describe_columns, profiling.DESCRIBE_COLUMNS_SQL),
+    "velocity": (features.account_velocity_features, features.ACCOUNT_VELOCITY_SQL.format(wallet_clean=WALLET)),
 }
 
 

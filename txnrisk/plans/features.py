@@ -189,3 +189,20 @@ r AS (SELECT amount, rank() OVER (ORDER BY amount) AS lo, count(*) OVER (PARTITI
              count(*) OVER () AS n FROM clean)
 SELECT amount, least(9, floor(10 * (2 * (lo - 1) + c + 1) / (2 * n)))::INT AS amount_decile FROM r
 """
+
+ACCOUNT_VELOCITY_SQL = """
+WITH clean AS ({wallet_clean}),
+h AS (
+  SELECT nameOrig, step, amount,
+    count(*) OVER (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS f1,
+    count(*) OVER (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING) AS f24,
+    max(step) OVER (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev,
+    count(*) OVER w AS n, coalesce(avg(amount) OVER w, 0) AS mean,
+    CASE WHEN count(*) OVER w >= 2 THEN stddev_samp(amount) OVER w ELSE 0 END AS std
+  FROM clean
+  WINDOW w AS (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT nameOrig, step, amount, f1::INT AS txn_frequency_1h, f24::INT AS txn_frequency_24h,
+  (step - prev)::INT AS time_since_last_txn,
+  CASE WHEN std = 0 THEN 0 ELSE abs(amount - mean) / std END AS user_anomaly_score
+FROM h
+"""

@@ -190,3 +190,46 @@ def positive_class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("n_pos") > 0, n / (2 * F.col("n_pos"))).alias("w_pos"),
         F.when(F.col("n_neg") > 0, n / (2 * F.col("n_neg"))).alias("w_neg"),
     )
+
+
+# Reference SQL (DuckDB) for the seeded assignments and the landing-table build.
+_RANKED = """
+r AS (SELECT id, is_fraud, row_number() OVER (PARTITION BY is_fraud ORDER BY md5('42|' || id::VARCHAR), id) AS rk,
+             count(*) OVER (PARTITION BY is_fraud) AS n FROM raw_transactions)"""
+
+STRATIFIED_SPLIT_ASSIGN_SQL = f"""
+WITH {_RANKED},
+s AS (SELECT *, floor((2 * n * 15 + 100) / 200) AS t FROM r),
+v AS (SELECT *, floor((2 * (n - t) * 3 + 17) / 34) AS vv FROM s)
+SELECT id, is_fraud, CASE WHEN rk <= t THEN 'test' WHEN rk <= t + vv THEN 'val' ELSE 'train' END AS split FROM v
+"""
+
+STRATIFIED_SAMPLE_SQL = f"""
+WITH {_RANKED}
+SELECT id, is_fraud FROM r WHERE rk <= floor((2 * n * 20 + 100) / 200)
+"""
+
+STRATIFIED_KFOLD_ASSIGN_SQL = f"""
+WITH {_RANKED}
+SELECT id, is_fraud, ((rk - 1) % 5)::INT AS fold FROM r
+"""
+
+RAW_TRANSACTIONS_QUARANTINE_SQL = """
+SELECT id, CASE
+  WHEN source IS NULL OR source NOT IN ('creditcard', 'paysim') THEN 'bad_source'
+  WHEN external_id IS NULL THEN 'missing_external_id'
+  WHEN amount < 0 THEN 'negative_amount'
+  WHEN features_json IS NOT NULL
+    AND NOT CASE WHEN json_valid(features_json) THEN json_type(features_json) = 'OBJECT' ELSE false END
+    THEN 'bad_features_json'
+  WHEN transaction_time IS NULL THEN 'missing_time' END AS reason
+FROM raw_transactions WHERE reason IS NOT NULL
+"""
+
+RAW_TRANSACTIONS_UPSERT_SQL = """
+SELECT id AS raw_id, source, external_id, amount, transaction_type, origin_account, destination_account,
+  CAST(trunc(transaction_time) AS INT) AS transaction_step, is_fraud, ingested_at
+FROM raw_transactions
+WHERE source IN ('creditcard', 'paysim') AND external_id IS NOT NULL AND amount >= 0
+QUALIFY row_number() OVER (PARTITION BY source, external_id ORDER BY ingested_at DESC, id DESC) = 1
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions import features as FX
 from txnrisk.functions.columns import count_if, is_missing, ratio, stack
 from txnrisk.operators.ordering import exact_quantiles
-from txnrisk.plans.cleaning import card_ingest_clean, wallet_ingest_clean
+from txnrisk.plans.cleaning import CARD_CLEAN_SQL, card_ingest_clean, wallet_ingest_clean
 from txnrisk.sources.schemas import CARD_COLUMNS, CARD_FEATURES
 from txnrisk.sources.tables import read_table
 
@@ -265,3 +265,17 @@ def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct("nameOrig", 0.01).alias("origin_accounts"),
         F.approx_count_distinct("nameDest", 0.01).alias("destination_accounts"),
     )
+
+
+# Reference SQL (DuckDB) for the clean-card column summary.
+def _describe_sql(columns: list[str], clean_sql: str) -> str:
+    parts = [
+        f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+        f"min({c}) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+        f"quantile_cont({c}, 0.75) AS p75, max({c}) AS max FROM clean"
+        for c in columns
+    ]
+    return f"WITH clean AS ({clean_sql})\n" + "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_COLUMNS_SQL = _describe_sql(CARD_COLUMNS, CARD_CLEAN_SQL)
