@@ -57,6 +57,25 @@ def test_ties_share_a_decile(spark):
     assert {r.n for r in got.collect()} == {1}
 
 
+def test_deciles_match_average_rank_brute_force(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(7)
+    # heavy ties (a hot amount holding a third of rows), a spread of other values and nulls
+    values = [0.0] * 300 + [float(v) for v in rng.integers(1, 60, 600)] + [None] * 25
+    df = spark.createDataFrame([(v,) for v in values], "amount double")
+    got = add_amount_decile(df, "amount").groupBy("amount").agg(F.collect_set("amount_decile").alias("d"))
+    s = pd.Series([v for v in values if v is not None])
+    pct = s.rank(method="average", pct=True)
+    want = dict(zip(s, np.minimum(9, np.floor(10 * pct)).astype(int)))
+    for r in got.collect():
+        if r.amount is None:
+            assert r.d == []
+        else:
+            assert r.d == [want[r.amount]]
+
+
 def test_train_fitted_cuts(spark):
     train = spark.createDataFrame([(float(a),) for a in range(1, 101)], "amount double")
     cuts = fit_decile_cuts(train, "amount")

@@ -3,6 +3,13 @@
 Rank amounts ascending 1..n with ties sharing the mean of the ranks they span; p = rank / n;
 decile = min(9, floor(10 p)). Computed with integers: 2 * average rank = 2 * below + count + 1,
 so decile = floor(10 * (2 below + count + 1) / (2 n)) exactly.
+
+The average rank grows strictly from one distinct amount to the next, so the decile is a
+non-decreasing step function of the amount: the smallest amount of each decile that occurs
+(at most ten cut points) describes it completely. A heavy amount can span several deciles, so
+some deciles may not occur at all. Rows get their decile from those cut points in a projection, so
+the table is never shuffled or joined by amount (a hot amount costs nothing extra); only the
+distinct-amount counts are aggregated.
 """
 
 from __future__ import annotations
@@ -23,26 +30,34 @@ def decile_table(df: DataFrame, amount_col: str) -> DataFrame:
 
 
 def add_amount_decile(df: DataFrame, amount_col: str) -> DataFrame:
-    """Whole-table decile of every row's amount (equal amounts share a decile)."""
-    return df.join(decile_table(df, amount_col), [amount_col], "left")
+    """Whole-table decile of every row's amount (equal amounts share a decile; a null amount
+    has a null decile)."""
+    return apply_decile_cuts(df, fit_decile_cuts(df.where(F.col(amount_col).isNotNull()), amount_col), amount_col)
 
 
 def fit_decile_cuts(train: DataFrame, amount_col: str) -> DataFrame:
-    """Train-fitted variant: the nine cut points (smallest train amount of deciles 1..9).
+    """Cut points: the smallest amount of each decile that occurs among ``train`` amounts.
 
-    Stored as a table (decile int, cut double) so the same cuts apply to every split.
+    Stored as a table (decile int, cut double, at most ten rows) so the same cuts apply to
+    every split.
     """
     return (
         decile_table(train, amount_col)
         .groupBy("amount_decile")
         .agg(F.min(amount_col).alias("cut"))
-        .where(F.col("amount_decile") > 0)
         .withColumnRenamed("amount_decile", "decile")
     )
 
 
 def apply_decile_cuts(df: DataFrame, cuts: DataFrame, amount_col: str) -> DataFrame:
-    """Decile of each row = number of fitted cut points at or below its amount."""
-    values = sorted(r["cut"] for r in cuts.select("cut").collect())  # at most nine rows
-    arr = F.array(*[F.lit(float(v)) for v in values]) if values else F.array().cast("array<double>")
-    return df.withColumn("amount_decile", F.size(F.filter(arr, lambda c: c <= F.col(amount_col))).cast("int"))
+    """Decile of each row = decile of the largest cut point at or below its amount; amounts
+    below every cut take the lowest decile. A null amount has a null decile."""
+    fitted = sorted((r["cut"], r["decile"]) for r in cuts.select("cut", "decile").collect())  # at most ten rows
+    a = F.col(amount_col)
+    if not fitted:
+        return df.withColumn("amount_decile", F.lit(None).cast("int"))
+    points = F.array(*[F.lit(float(c)) for c, _ in fitted])
+    deciles = F.array(*[F.lit(int(d)) for _, d in fitted])
+    below = F.size(F.filter(points, lambda c: c <= a))
+    decile = F.element_at(deciles, F.greatest(below, F.lit(1))).cast("int")
+    return df.withColumn("amount_decile", F.when(a.isNotNull(), decile))
