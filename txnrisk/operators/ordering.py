@@ -12,6 +12,11 @@ finish inside each bucket:
   buckets stay balanced whatever the value distribution; only the bucket totals table (groups x
   buckets rows) sees a group-wide window.
 
+Both size their buckets from the data: the first, coarse bucket pass also measures the largest
+bucket, and when it holds more than ``BUCKET_ROWS`` rows the buckets are refined (more hex
+digits, more quantile splits) so that no task sorts more than about that many rows, however
+large the table grows.
+
 The bucket tables are small by construction; joins against them are left to adaptive query
 execution, which broadcasts them when their measured size is under the broadcast threshold and
 shuffles otherwise.
@@ -33,6 +38,13 @@ _PRE = Window.unboundedPreceding
 # execution splits skewed partitions.
 BROADCAST_ROWS = 200_000
 
+# Target size (rows) of the largest bucket that one task sorts.
+BUCKET_ROWS = 2_000_000
+
+# Finest bucketing: eight hex digits of the key, and at most this many quantile splits.
+MAX_PREFIX_HEX = 8
+MAX_SPLITS = 1 << 16
+
 
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of a large table with a per-group table on ``keys`` (null-safe equality).
@@ -62,13 +74,24 @@ def seeded_rank(
     """Add ``rank_col`` = 1-based rank of each row within ``group_cols`` ordered by
     (``key``, *tiebreak*) ascending; ``key`` must be a lowercase hex string (e.g. an MD5).
 
-    Rows are bucketed by the first ``prefix_hex`` hex digits of the key; bucket counts are
-    prefix-summed per group and each bucket is ranked on its own. With ``total_col`` the group
-    size is added as well.
+    Rows are bucketed by the first ``prefix_hex`` hex digits of the key (more digits when a
+    bucket would exceed ``BUCKET_ROWS``); bucket counts are prefix-summed per group and each
+    bucket is ranked on its own. With ``total_col`` the group size is added as well.
     """
     group_cols = list(group_cols)
-    keyed = df.withColumn("_rk_key", key).withColumn("_rk_bucket", F.substring("_rk_key", 1, prefix_hex))
-    counts = keyed.groupBy(*group_cols, "_rk_bucket").agg(F.count(F.lit(1)).alias("_rk_n"))
+
+    def bucketed(digits: int) -> tuple[DataFrame, DataFrame]:
+        rows = df.withColumn("_rk_key", key).withColumn("_rk_bucket", F.substring("_rk_key", 1, digits))
+        return rows, rows.groupBy(*group_cols, "_rk_bucket").agg(F.count(F.lit(1)).alias("_rk_n")).cache()
+
+    keyed, counts = bucketed(prefix_hex)
+    biggest = counts.agg(F.max("_rk_n")).first()[0] or 0
+    digits = prefix_hex
+    while biggest > BUCKET_ROWS * 16 ** (digits - prefix_hex) and digits < MAX_PREFIX_HEX:
+        digits += 1
+    if digits > prefix_hex:
+        counts.unpersist()
+        keyed, counts = bucketed(digits)
     w = Window.partitionBy(*group_cols).orderBy("_rk_bucket")
     offsets = counts.select(
         *group_cols,
@@ -104,6 +127,21 @@ def seeded_class_rank(
     )
 
 
+def bucket_index(df: DataFrame, points: str, value_col: str, n_points: int, out: str) -> DataFrame:
+    """Add ``out`` = number of entries of the ascending array column ``points`` (length
+    ``n_points``) that are at or below ``value_col``, by binary search (about log2 n_points
+    comparisons per row instead of n_points)."""
+    v = F.col(value_col)
+    df = df.withColumn(out, F.lit(0))
+    step = 1 << max(n_points, 1).bit_length()
+    while step > 1:
+        step //= 2
+        probe = F.col(out) + step
+        hit = (probe <= n_points) & F.coalesce(F.try_element_at(points, probe) <= v, F.lit(False))
+        df = df.withColumn(out, F.when(hit, probe).otherwise(F.col(out)))
+    return df.withColumn(out, F.col(out).cast("int"))
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -114,7 +152,9 @@ def running_totals(
     """Prefix sums over an ascending order, per group.
 
     ``df`` holds one row per (group, distinct value) with weight columns ``sum_cols`` (collapse
-    rows to distinct values first: ties then never split). For each weight column ``c`` the
+    rows to distinct values first: ties then never split). ``buckets`` is the starting number
+    of quantile buckets per group; a group larger than ``buckets * BUCKET_ROWS`` values gets
+    more. For each weight column ``c`` the
     result gains ``c_below`` (sum over smaller values of the group) and ``c_total`` (group sum).
     """
     if not group_cols:
@@ -122,18 +162,22 @@ def running_totals(
             "_rt_all"
         )
     group_cols = list(group_cols)
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = df.groupBy(*group_cols).agg(
-        F.percentile_approx(value_col, probs, 10 * buckets).alias("_rt_splits")
-    )
-    with_bucket = (
-        join_small(df, splits, group_cols)
-        .withColumn(
-            "_rt_bucket",
-            F.size(F.filter("_rt_splits", lambda s: s <= F.col(value_col))).cast("int"),
+
+    def split_points(n_buckets: int) -> DataFrame:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        return df.groupBy(*group_cols).agg(
+            F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_rt_splits"),
+            F.count(F.lit(1)).alias("_rt_rows"),
         )
-        .drop("_rt_splits")
-    )
+
+    splits = split_points(buckets)
+    biggest = splits.agg(F.max("_rt_rows")).first()[0] or 0
+    if biggest > BUCKET_ROWS * buckets:
+        buckets = min(MAX_SPLITS, 1 << (-(-biggest // BUCKET_ROWS) - 1).bit_length())
+        splits = split_points(buckets)
+    with_bucket = bucket_index(
+        join_small(df, splits.drop("_rt_rows"), group_cols), "_rt_splits", value_col, buckets - 1, "_rt_bucket"
+    ).drop("_rt_splits")
     totals = with_bucket.groupBy(*group_cols, "_rt_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
     wb = Window.partitionBy(*group_cols).orderBy("_rt_bucket")
     wg = Window.partitionBy(*group_cols)
