@@ -76,6 +76,14 @@ def test_deciles_match_average_rank_brute_force(spark):
             assert r.d == [want[r.amount]]
 
 
+def test_cuts_fitted_on_a_table_reproduce_its_own_deciles(spark):
+    rows = [(float(v % 37) if v % 11 else 3.0,) for v in range(500)]
+    df = spark.createDataFrame(rows, "amount double")
+    whole = {r.amount: r.amount_decile for r in add_amount_decile(df, "amount").collect()}
+    fitted = apply_decile_cuts(df, fit_decile_cuts(df, "amount"), "amount")
+    assert all(whole[r.amount] == r.amount_decile for r in fitted.collect())
+
+
 def test_train_fitted_cuts(spark):
     train = spark.createDataFrame([(float(a),) for a in range(1, 101)], "amount double")
     cuts = fit_decile_cuts(train, "amount")

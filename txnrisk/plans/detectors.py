@@ -10,6 +10,7 @@ from txnrisk.functions import features as FX
 from txnrisk.functions.columns import seeded_key
 from txnrisk.operators import isolation as IF
 from txnrisk.operators import models as ML
+from txnrisk.operators.deciles import apply_decile_cuts, fit_decile_cuts
 from txnrisk.operators.ensemble import check_weights, clip01
 from txnrisk.operators.ordering import seeded_rank
 from txnrisk.operators.rules import CARD_RULES, WALLET_RULES, activation_rates, card_rules, wallet_rules
@@ -89,6 +90,17 @@ def wallet_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_table(spark, wallet_feature_build(spark, data_dir), "isFraud", "wallet_split", data_dir, "wallet_txns")
 
 
+def train_fitted_amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount deciles for model inputs: the cut points are fitted on the training rows of the
+    mobile-money split and applied to every split, so validation and test rows carry no
+    information about their own amount distribution (the whole-table decile of the feature
+    table ranks each row against all rows, test rows included)."""
+    cols = ["split", "nameOrig", "step", "type", "amount", "isFraud"]
+    rows = wallet_split(spark, data_dir).select(*cols)
+    cuts = fit_decile_cuts(rows.where(F.col("split") == "train"), "amount")
+    return apply_decile_cuts(rows, cuts, "amount")
+
+
 def _model_path(spark: SparkSession, data_dir: str, source: str, name: str) -> str:
     return output_dir(spark, f"model_{name}", table_path(data_dir, source), params=f"seed={SEED}")
 
