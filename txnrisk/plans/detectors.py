@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -9,6 +12,7 @@ from pyspark.sql.utils import AnalysisException
 from txnrisk.functions import features as FX
 from txnrisk.functions.columns import seeded_key
 from txnrisk.operators import isolation as IF
+from txnrisk.operators import metrics as M
 from txnrisk.operators import models as ML
 from txnrisk.operators.deciles import apply_decile_cuts, fit_decile_cuts
 from txnrisk.operators.ensemble import check_weights, clip01
@@ -116,7 +120,7 @@ def train_card_forest(spark: SparkSession, data_dir: str, split: DataFrame | Non
     train = split.where(F.col("split") == "train")
     model = ML.fit_random_forest(train, CARD_MODEL_FEATURES, "Class", seed=SEED)
     ML.save(model, path, CARD_MODEL_FEATURES, SEED, train.count())
-    return model
+    return ML.load(path)[0]
 
 
 def train_wallet_boosted(spark: SparkSession, data_dir: str, split: DataFrame | None = None):
@@ -134,21 +138,70 @@ def train_wallet_boosted(spark: SparkSession, data_dir: str, split: DataFrame |
     return ML.load(path)
 
 
+RUN_COLUMNS = (
+    "experiment_id bigint, experiment_name string, model_type string, dataset string, "
+    "feature_version string, hyperparameters string, random_seed int, status string"
+)
+
+
+def record_detector_run(
+    spark: SparkSession, model_path: str, model_type: str, dataset: str, hyperparameters: dict, scored: DataFrame
+) -> DataFrame:
+    """Write the scores of every split (train rows are the original rows) beside the saved
+    model, then one evaluation row per split and the run and metric rows of the registry.
+
+    ``scored`` has split, label, score and prediction. Everything is keyed by the model's
+    folder, so a rerun for the same input reads the written rows back instead of adding more.
+    """
+    from txnrisk.plans.evaluation import registry_metric_rows
+
+    run_id = int(hashlib.sha1(model_path.encode()).hexdigest()[:15], 16)
+    stored = materialize(spark, f"{model_path}-scores", lambda: scored)
+    report = materialize(
+        spark, f"{model_path}-evaluation", lambda: M.evaluation_report(stored.withColumn("experiment_id", F.lit(run_id)))
+    )
+    run = spark.createDataFrame(
+        [(run_id, f"{dataset}_{model_type}", model_type, dataset, "v1", json.dumps(hyperparameters), SEED, "success")],
+        RUN_COLUMNS,
+    ).withColumn("started_at", F.current_timestamp())
+    materialize(spark, f"{model_path}-registry/experiments", lambda: run)
+    materialize(spark, f"{model_path}-registry/model_metrics", lambda: registry_metric_rows(report))
+    return stored
+
+
 def random_forest_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-weighted random forest fitted on card training rows; scores of val and test rows."""
+    """Class-weighted random forest fitted on card training rows; scores of val and test rows.
+
+    The saved model is reloaded for scoring; scores, evaluation rows and registry rows of all
+    three splits are written beside it."""
     split = card_split(spark, data_dir)
     model = train_card_forest(spark, data_dir, split)
-    held_out = split.where(F.col("split").isin("val", "test"))
-    return ML.score(model, held_out).select("split", "Class", "score", F.col("prediction").cast("int"))
+    scored = ML.score(model, split).select(
+        "split", F.col("Class").alias("label"), "score", F.col("prediction").cast("int")
+    )
+    params = {"n_estimators": 200, "max_depth": 20, "min_samples_leaf": 2, "class_weight": "balanced"}
+    path = _model_path(spark, data_dir, "card_txns", "random_forest")
+    stored = record_detector_run(spark, path, "random_forest", "creditcard", params, scored)
+    return stored.where(F.col("split").isin("val", "test")).select(
+        "split", F.col("label").alias("Class"), "score", "prediction"
+    )
 
 
 def boosted_trees_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with automatic positive weight on mobile-money training rows; scores of
-    val and test rows."""
+    val and test rows. Scores, evaluation rows and registry rows of all three splits are
+    written beside the saved model."""
     split = wallet_split(spark, data_dir)
     model, _ = train_wallet_boosted(spark, data_dir, split)
-    held_out = split.where(F.col("split").isin("val", "test"))
-    return ML.score(model, held_out).select("split", "isFraud", "score", F.col("prediction").cast("int"))
+    scored = ML.score(model, split).select(
+        "split", F.col("isFraud").alias("label"), "score", F.col("prediction").cast("int")
+    )
+    params = {"n_estimators": 300, "max_depth": 8, "learning_rate": 0.1, "scale_pos_weight": "auto"}
+    path = _model_path(spark, data_dir, "wallet_txns", "boosted_trees")
+    stored = record_detector_run(spark, path, "boosted_trees", "paysim", params, scored)
+    return stored.where(F.col("split").isin("val", "test")).select(
+        "split", F.col("label").alias("isFraud"), "score", "prediction"
+    )
 
 
 def isolation_forest_detector(spark: SparkSession, data_dir: str) -> DataFrame:
