@@ -5,9 +5,10 @@ decile = min(9, floor(10 p)). Computed with integers: 2 * average rank = 2 * bel
 so decile = floor(10 * (2 below + count + 1) / (2 n)) exactly.
 
 The average rank grows strictly from one distinct amount to the next, so the decile is a
-non-decreasing step function of the amount: the smallest amount of each decile that occurs
-(at most ten cut points) describes it completely. A heavy amount can span several deciles, so
-some deciles may not occur at all. Rows get their decile from those cut points in a projection, so
+non-decreasing step function of the amount: the smallest amount of each decile from 1 to 9
+that occurs (at most nine cut points) describes it completely; amounts below every cut point
+are in decile 0. A heavy amount can span several deciles, so some deciles may not occur at
+all, and each cut point keeps its decile number. Rows get their decile from those cut points in a projection, so
 the table is never shuffled or joined by amount (a hot amount costs nothing extra); only the
 distinct-amount counts are aggregated.
 """
@@ -36,13 +37,14 @@ def add_amount_decile(df: DataFrame, amount_col: str) -> DataFrame:
 
 
 def fit_decile_cuts(train: DataFrame, amount_col: str) -> DataFrame:
-    """Cut points: the smallest amount of each decile that occurs among ``train`` amounts.
+    """Cut points: the smallest amount of each decile 1..9 that occurs among ``train`` amounts.
 
-    Stored as a table (decile int, cut double, at most ten rows) so the same cuts apply to
+    Stored as a table (decile int, cut double, at most nine rows) so the same cuts apply to
     every split.
     """
     return (
         decile_table(train, amount_col)
+        .where(F.col("amount_decile") > 0)
         .groupBy("amount_decile")
         .agg(F.min(amount_col).alias("cut"))
         .withColumnRenamed("amount_decile", "decile")
@@ -50,14 +52,14 @@ def fit_decile_cuts(train: DataFrame, amount_col: str) -> DataFrame:
 
 
 def apply_decile_cuts(df: DataFrame, cuts: DataFrame, amount_col: str) -> DataFrame:
-    """Decile of each row = decile of the largest cut point at or below its amount; amounts
-    below every cut take the lowest decile. A null amount has a null decile."""
-    fitted = sorted((r["cut"], r["decile"]) for r in cuts.select("cut", "decile").collect())  # at most ten rows
+    """Decile of each row = decile of the largest cut point at or below its amount, 0 below
+    every cut point. A null amount has a null decile."""
+    fitted = sorted((r["cut"], r["decile"]) for r in cuts.select("cut", "decile").collect())  # at most nine rows
     a = F.col(amount_col)
     if not fitted:
-        return df.withColumn("amount_decile", F.lit(None).cast("int"))
+        return df.withColumn("amount_decile", F.when(a.isNotNull(), F.lit(0)))
     points = F.array(*[F.lit(float(c)) for c, _ in fitted])
-    deciles = F.array(*[F.lit(int(d)) for _, d in fitted])
+    deciles = F.array(F.lit(0), *[F.lit(int(d)) for _, d in fitted])
     below = F.size(F.filter(points, lambda c: c <= a))
-    decile = F.element_at(deciles, F.greatest(below, F.lit(1))).cast("int")
+    decile = F.element_at(deciles, below + 1).cast("int")
     return df.withColumn("amount_decile", F.when(a.isNotNull(), decile))

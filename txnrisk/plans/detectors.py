@@ -96,12 +96,13 @@ def wallet_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_fitted_amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount deciles for model inputs: the cut points are fitted on the training rows of the
-    mobile-money split and applied to every split, so validation and test rows carry no
+    mobile-money split, stored as a table and applied to every split, so validation and test rows carry no
     information about their own amount distribution (the whole-table decile of the feature
     table ranks each row against all rows, test rows included)."""
     cols = ["split", "nameOrig", "step", "type", "amount", "isFraud"]
     rows = wallet_split(spark, data_dir).select(*cols)
-    cuts = fit_decile_cuts(rows.where(F.col("split") == "train"), "amount")
+    path = output_dir(spark, "amount_decile_cuts", table_path(data_dir, "wallet_txns"), params=f"seed={SEED}")
+    cuts = materialize(spark, path, lambda: fit_decile_cuts(rows.where(F.col("split") == "train"), "amount"))
     return apply_decile_cuts(rows, cuts, "amount")
 
 
