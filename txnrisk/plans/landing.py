@@ -103,9 +103,41 @@ def feature_store_rows(clean: DataFrame) -> DataFrame:
     )
 
 
+def _wallet_accounts(clean: DataFrame) -> DataFrame:
+    """(raw_id, _acct) of the clean rows that feed the feature store."""
+    rows = clean.where(
+        (F.col("source") == "paysim") & F.col("transaction_step").isNotNull() & F.col("origin_account").isNotNull()
+    )
+    return rows.select("raw_id", F.col("origin_account").alias("_acct"))
+
+
+def refresh_feature_store(previous_clean: DataFrame, clean: DataFrame, store: DataFrame) -> DataFrame:
+    """Feature-store rows after the clean table moved from ``previous_clean`` to ``clean``.
+
+    Every feature depends only on its own account's rows, so only touched accounts are
+    recomputed: accounts of rows that entered the clean table and of rows that left it (a later
+    delivery replaced them). The stored rows of all other accounts are kept as written. The
+    result equals a full rebuild over ``clean``.
+    """
+    before, after = _wallet_accounts(previous_clean), _wallet_accounts(clean)
+    entered = after.join(before.select("raw_id"), ["raw_id"], "left_anti")
+    left = before.join(after.select("raw_id"), ["raw_id"], "left_anti")
+    touched = entered.unionByName(left).select("_acct").distinct()
+    kept = (
+        store.join(after.withColumnRenamed("raw_id", "transaction_id"), ["transaction_id"])
+        .join(touched, ["_acct"], "left_anti")
+        .drop("_acct")
+    )
+    redo = feature_store_rows(
+        clean.join(touched.withColumnRenamed("_acct", "origin_account"), ["origin_account"], "left_semi")
+    )
+    return kept.unionByName(redo.select(*kept.columns))
+
+
 def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-store table for clean mobile-money transactions, written with its feature
-    version."""
+    version. This is the full build; when the clean table is merged with new deliveries,
+    :func:`refresh_feature_store` recomputes only the touched accounts."""
     rows = feature_store_rows(L.upsert(landing(spark, data_dir)))
     out = output_dir(spark, "feature_store", table_path(data_dir, "raw_transactions"), params=FEATURE_VERSION)
     return materialize(spark, out, lambda: rows.withColumn("feature_version", F.lit(FEATURE_VERSION))).drop(
