@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,7 +19,7 @@ from txnrisk.operators.splits import (
     stratified_sample as sample_by_class,
 )
 from txnrisk.functions.features import night
-from txnrisk.sources.tables import materialize, output_dir, read_table, table_path
+from txnrisk.sources.tables import checkpoint_root, materialize, output_dir, read_table, table_path
 
 FEATURE_VERSION = "v1"
 
@@ -26,39 +28,50 @@ def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_transactions")
 
 
-def write_clean_table(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
-    """Merge landing rows into the clean table at ``table`` (created when absent), latest
-    delivery winning; every written row records the cleaning version. Returns the new table.
+def merge_landing(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    """Merge the landing rows not merged yet into the clean table kept under ``table``, latest
+    delivery per (source, external_id) winning; returns the current clean table.
 
-    Versions are written side by side and the newest complete one is read, so a stop during a
-    write leaves the previous version intact.
+    Each merge writes the rejected rows of its batch to ``quarantine/v=N``, the merged table to
+    ``clean/v=N`` (every row records the cleaning version), and last appends (N, through) to
+    ``commits``, where ``through`` is the latest ingested_at merged (in microseconds). A run starts from the
+    newest committed version and takes only landing rows ingested after its ``through``, so a
+    restart after a stop resumes there: an uncommitted version is simply written again, and
+    no row is merged or quarantined twice. A run with nothing new writes nothing.
     """
     try:
-        versions = sorted(int(r["v"]) for r in spark.read.parquet(table).select("v").distinct().collect())
-    except AnalysisException:
-        versions = []
-    if versions:
-        current = spark.read.parquet(table).where(F.col("v") == versions[-1]).drop("v", "cleaning_version")
-        merged = L.merge_clean(current, raw)
-    else:
-        merged = L.upsert(raw)
-    nxt = (versions[-1] + 1) if versions else 1
+        last = spark.read.parquet(f"{table}/commits").orderBy(F.col("v").desc()).first()
+    except AnalysisException:  # first run: nothing committed yet
+        last = None
+    current = None
+    fresh = raw
+    if last is not None:
+        current = spark.read.parquet(f"{table}/clean/v={last['v']}").drop("cleaning_version")
+        fresh = raw.where(F.unix_micros("ingested_at") > F.lit(last["through"]))
+    through = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    if through is None:
+        return spark.read.parquet(f"{table}/clean/v={last['v']}") if last is not None else L.upsert(raw.limit(0))
+    nxt = last["v"] + 1 if last is not None else 1
+    L.quarantine(fresh).write.mode("overwrite").parquet(f"{table}/quarantine/v={nxt}")
+    merged = L.merge_clean(current, fresh) if current is not None else L.upsert(fresh)
     merged.withColumn("cleaning_version", F.lit(L.CLEANING_VERSION)).write.mode("overwrite").parquet(
-        f"{table}/v={nxt}"
+        f"{table}/clean/v={nxt}"
+    )
+    spark.createDataFrame([(nxt, through)], "v int, through bigint").write.mode("append").parquet(
+        f"{table}/commits"
     )
-    return spark.read.parquet(f"{table}/v={nxt}")
+    return spark.read.parquet(f"{table}/clean/v={nxt}")
 
 
 def raw_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transaction table from the landing table: invalid rows rejected (and written to
-    quarantine), latest delivery per (source, external_id) kept."""
-    raw = landing(spark, data_dir)
-    out = output_dir(spark, "landing_clean", table_path(data_dir, "raw_transactions"))
-    materialize(spark, f"{out}/quarantine", lambda: L.quarantine(raw))
-    clean = materialize(
-        spark, f"{out}/clean", lambda: L.upsert(raw).withColumn("cleaning_version", F.lit(L.CLEANING_VERSION))
-    )
-    return clean.drop("cleaning_version")
+    quarantine), latest delivery per (source, external_id) kept.
+
+    The clean table lives in one place per landing table and grows by merges: a run merges
+    only deliveries ingested after the last committed merge (see :func:`merge_landing`)."""
+    path = table_path(data_dir, "raw_transactions")
+    place = f"{checkpoint_root(spark)}/tables/landing_clean-{hashlib.sha1(path.encode()).hexdigest()[:16]}"
+    return merge_landing(spark, landing(spark, data_dir), place).drop("cleaning_version")
 
 
 def raw_transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
