@@ -165,14 +165,19 @@ def running_totals(
 
     def split_points(n_buckets: int) -> DataFrame:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        return df.groupBy(*group_cols).agg(
-            F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_rt_splits"),
-            F.count(F.lit(1)).alias("_rt_rows"),
+        return (
+            df.groupBy(*group_cols)
+            .agg(
+                F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_rt_splits"),
+                F.count(F.lit(1)).alias("_rt_rows"),
+            )
+            .cache()  # one row per group; read by the size check and the join
         )
 
     splits = split_points(buckets)
     biggest = splits.agg(F.max("_rt_rows")).first()[0] or 0
     if biggest > BUCKET_ROWS * buckets:
+        splits.unpersist()
         buckets = min(MAX_SPLITS, 1 << (-(-biggest // BUCKET_ROWS) - 1).bit_length())
         splits = split_points(buckets)
     with_bucket = bucket_index(

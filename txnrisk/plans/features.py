@@ -9,7 +9,7 @@ from txnrisk.functions import features as FX
 from txnrisk.operators.deciles import add_amount_decile
 from txnrisk.operators.history import HISTORY_COLUMNS, add_account_history
 from txnrisk.operators.scaling import apply_scalers, apply_type_encoder, fit_scalers, fit_type_encoder
-from txnrisk.plans.cleaning import card_ingest_clean, wallet_clean, wallet_ingest_clean
+from txnrisk.plans.cleaning import card_ingest_clean, wallet_ingest_clean
 from txnrisk.sources.schemas import CARD_COLUMNS, CARD_FEATURES, WALLET_COLUMNS
 from txnrisk.sources.tables import materialize, output_dir, read_table, table_path
 
@@ -35,24 +35,24 @@ def amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table average-rank decile of each clean mobile-money amount."""
-    return add_amount_decile(wallet_clean(spark, data_dir).select("amount"), "amount")
+    return add_amount_decile(wallet_ingest_clean(spark, data_dir).select("amount"), "amount")
 
 
 def balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = wallet_clean(spark, data_dir).select("oldbalanceOrg", "newbalanceOrig", "amount")
+    rows = wallet_ingest_clean(spark, data_dir).select("oldbalanceOrg", "newbalanceOrig", "amount")
     return FX.balance(rows)
 
 
 def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account history (earlier steps only) of every clean mobile-money row."""
-    rows = wallet_clean(spark, data_dir).select("nameOrig", "step", "amount")
+    rows = wallet_ingest_clean(spark, data_dir).select("nameOrig", "step", "amount")
     return add_account_history(rows).select("nameOrig", "step", "amount", *HISTORY_COLUMNS)
 
 
 def account_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous-hour and previous-day counts, steps since the previous transaction, and the
     absolute history z-score, per clean mobile-money row."""
-    rows = wallet_clean(spark, data_dir).select("nameOrig", "step", "amount")
+    rows = wallet_ingest_clean(spark, data_dir).select("nameOrig", "step", "amount")
     return add_account_history(rows).select(
         "nameOrig",
         "step",
@@ -71,7 +71,7 @@ MAX_FREQUENCY_1H = 5
 
 def history_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Optional extra rules: amount z-score above 3 and more than 5 rows in the previous hour."""
-    rows = wallet_clean(spark, data_dir).select("nameOrig", "step", "amount")
+    rows = wallet_ingest_clean(spark, data_dir).select("nameOrig", "step", "amount")
     h = add_account_history(rows)
     return h.select(
         "nameOrig",
@@ -161,7 +161,7 @@ def scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot type columns fitted on clean rows, applied to every mobile-money row."""
-    categories = fit_type_encoder(wallet_clean(spark, data_dir), "type")
+    categories = fit_type_encoder(wallet_ingest_clean(spark, data_dir), "type")
     rows = read_table(spark, data_dir, "wallet_txns").select("step", "amount", "nameOrig", "type")
     return apply_type_encoder(rows, "type", categories)
 
