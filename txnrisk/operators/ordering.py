@@ -12,10 +12,10 @@ finish inside each bucket:
   buckets stay balanced whatever the value distribution; only the bucket totals table (groups x
   buckets rows) sees a group-wide window.
 
-Both size their buckets from the data: the first, coarse bucket pass also measures the largest
-bucket, and when it holds more than ``BUCKET_ROWS`` rows the buckets are refined (more hex
-digits, more quantile splits) so that no task sorts more than about that many rows, however
-large the table grows.
+Both size their buckets from the data. Groups of at most ``BUCKET_ROWS`` rows are handled by
+a plain window (one task per group). Larger groups are bucketed, and when a bucket would hold
+more than ``BUCKET_ROWS`` rows the buckets are refined (more hex digits, more quantile splits)
+so that no task sorts more than about that many rows, however large the table grows.
 
 The bucket tables are small by construction; joins against them are left to adaptive query
 execution, which broadcasts them when their measured size is under the broadcast threshold and
@@ -85,7 +85,17 @@ def seeded_rank(
         return rows, rows.groupBy(*group_cols, "_rk_bucket").agg(F.count(F.lit(1)).alias("_rk_n")).cache()
 
     keyed, counts = bucketed(prefix_hex)
-    biggest = counts.agg(F.max("_rk_n")).first()[0] or 0
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_rk_n").alias("_g"), F.max("_rk_n").alias("_b"))
+    largest, biggest = sizes.agg(F.max("_g"), F.max("_b")).first()
+    if (largest or 0) <= BUCKET_ROWS:
+        # every group fits one task: a plain window over each group
+        counts.unpersist()
+        whole = Window.partitionBy(*group_cols)
+        out = keyed.withColumn(rank_col, F.row_number().over(whole.orderBy("_rk_key", *tiebreak)).cast("long"))
+        if total_col:
+            out = out.withColumn(total_col, F.count(F.lit(1)).over(whole))
+        return out.drop("_rk_key", "_rk_bucket")
+    biggest = biggest or 0
     digits = prefix_hex
     while biggest > BUCKET_ROWS * 16 ** (digits - prefix_hex) and digits < MAX_PREFIX_HEX:
         digits += 1
@@ -174,12 +184,20 @@ def running_totals(
             .cache()  # one row per group; read by the size check and the join
         )
 
-    splits = split_points(buckets)
-    biggest = splits.agg(F.max("_rt_rows")).first()[0] or 0
+    biggest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if biggest <= BUCKET_ROWS:
+        # every group fits one task: plain windows over each group
+        order = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(_PRE, -1)
+        whole = Window.partitionBy(*group_cols)
+        return df.withColumns(
+            {
+                **{f"{c}_below": F.coalesce(F.sum(c).over(order), F.lit(0)) for c in sum_cols},
+                **{f"{c}_total": F.sum(c).over(whole) for c in sum_cols},
+            }
+        )
     if biggest > BUCKET_ROWS * buckets:
-        splits.unpersist()
         buckets = min(MAX_SPLITS, 1 << (-(-biggest // BUCKET_ROWS) - 1).bit_length())
-        splits = split_points(buckets)
+    splits = split_points(buckets)
     with_bucket = bucket_index(
         join_small(df, splits.drop("_rt_rows"), group_cols), "_rt_splits", value_col, buckets - 1, "_rt_bucket"
     ).drop("_rt_splits")
