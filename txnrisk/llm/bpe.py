@@ -4,7 +4,7 @@ The words of all documents are counted, and the most frequent ones are compiled
 that shares common beginnings and endings. Each transition carries a number; their sum along a word
 is the word's place in a table of token ids. The automaton is a file of flat arrays that every
 executor gets once and maps into memory. Words that it doesn't hold are merged pair by pair as the
-vocabulary's merge ranks say, so ids equal those of the tokenizer's own library for every text.
+vocabulary's ranked merges say, so ids equal those of the tokenizer's own library for every text.
 
 Rules for odd rows: a null text encodes as an empty one, which has no ids; strings of special tokens
 inside a text become those tokens; repeated rows are encoded alike.
@@ -12,7 +12,6 @@ inside a text become those tokens; repeated rows are encoded alike.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import uuid
@@ -23,47 +22,38 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import read
-from txnrisk.llm.words import byte_letters, lower_words
+from txnrisk.llm.words import byte_letters, lower_words, tokenizer
 
 LEXICON_WORDS = 100_000
-#: Merged words that a worker remembers.
-REMEMBERED = 400_000
+#: Distinct words that a worker counts before it passes them on, and merged words that it remembers.
+COUNTED = 300_000
+REMEMBERED = 150_000
 
 
 class Vocabulary:
-    """Merge ranks, ids and special tokens of a tokenizer file."""
+    """Merges, ids and special tokens of a tokenizer file."""
 
     def __init__(self, path: str):
         self.path = path
-        with open(path, encoding="utf-8") as file:
-            content = json.load(file)
-        model = content["model"]
-        self.ids = model["vocab"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
+        self.model = tokenizer(path).model
+        self.special = {token.content: i for i, token in tokenizer(path).get_added_tokens_decoder().items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
     def merge(self, word: str) -> list[int]:
-        """Ids of one word: of all neighbouring pairs, the one of lowest rank is joined first."""
+        """Ids of one word by the file's ranked merges."""
         letters = byte_letters()
-        parts = [letters[b] for b in word.encode(errors="surrogateescape")]
-        parts[-1] += self.end
-        ranks = [self.ranks.get(pair, np.inf) for pair in zip(parts, parts[1:])]
-        while ranks and (low := min(ranks)) < np.inf:
-            at = ranks.index(low)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del ranks[at]
-            for i in (at - 1, at):
-                if 0 <= i < len(ranks):
-                    ranks[i] = self.ranks.get((parts[i], parts[i + 1]), np.inf)
-        return [self.ids[part] for part in parts]
+        return [t.id for t in self.model.tokenize("".join([letters[b] for b in word.encode(errors="surrogateescape")]))]
+
+    def tokens(self) -> pa.Array:
+        """The string of each id."""
+        own = tokenizer(self.path)
+        return pa.array([own.id_to_token(i) for i in range(own.get_vocab_size())])
 
 
 @cache
@@ -156,13 +146,13 @@ def _count_words(path: str):
         for batch in batches:
             for text in batch.column(0):
                 seen.update(lower_words(text.as_py() or "", path))
-            if len(seen) > REMEMBERED:
-                yield flush(seen)
-                seen.clear()
+                if len(seen) > COUNTED:
+                    yield flush(seen)
         yield flush(seen)
 
     def flush(seen: Counter[str]) -> pa.RecordBatch:
         readable = {w: n for w, n in seen.items() if w.isprintable()}
+        seen.clear()
         return pa.RecordBatch.from_arrays(
             [pa.array(readable, pa.string()), pa.array(readable.values(), pa.int64())], ["word", "count"]
         )
@@ -235,10 +225,10 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
-def _runs(values: pa.Array, characters: int = 1 << 22) -> Iterator[pa.Array]:
-    """Slices of a batch that hold about so many characters or ids, one row at least."""
+def _runs(values: pa.Array, characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Bounds of slices of a batch that hold about so many characters or ids, one row at least."""
     sizes = np.cumsum(np.diff(values.offsets.to_numpy()) if pa.types.is_list(values.type)
-                      else pa.compute.binary_length(values).fill_null(0).to_numpy())
+                      else pc.binary_length(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
         reached = (sizes[start - 1] if start else 0) + characters
@@ -267,12 +257,14 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """Add ``decoded`` to (doc_id, ids): the tokens' own strings, joined by one space, which is how a
     tokenizer file without a decoder reads."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = vocabulary(path).tokens
+        tokens = vocabulary(path).tokens()
         for batch in batches:
             for start, end in _runs(batch.column(1)):
                 rows = batch.slice(start, end - start)
-                texts = [" ".join(map(tokens.__getitem__, ids)) for ids in rows.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+                ids = rows.column(1)
+                offsets = pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py())
+                texts = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(ids.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {kind}, ids array<int>, decoded string")
