@@ -147,7 +147,7 @@ def similar_groups(vectors: DataFrame) -> DataFrame:
     classes = _classes(vectors)
     hashed = store(classes.where("id is not null").select("id", "copies", "embedding").mapInArrow(_hash, HASHED))
     members = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    large = members.groupBy("table", "bucket").count().where(F.col("count") > BLOCK_ROWS)
+    large = store(members.groupBy("table", "bucket").count().where(F.col("count") > BLOCK_ROWS))
     parts = F.coalesce(F.ceil(F.col("count") / BLOCK_ROWS), F.lit(1)).cast("int")
     blocks = (
         members.join(large, ["table", "bucket"], "left")
