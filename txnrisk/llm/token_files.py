@@ -61,11 +61,8 @@ class PieceEncoder:
         lengths = np.array([len(i) for i in ids], np.int64)
         starts = np.cumsum(lengths) - lengths
         table = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        counts = lengths[codes]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        bounds = np.r_[0, ends][np.cumsum([0, *map(len, pieces)])]
-        return table[np.repeat(starts[codes] - ends + counts, counts) + np.arange(total)], np.diff(bounds)
+        bounds = np.r_[0, np.cumsum(lengths[codes])][np.cumsum([0, *map(len, pieces)])]
+        return gather(table, starts[codes], lengths[codes]), np.diff(bounds)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -86,33 +83,48 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
             break
         best = frequent[np.argsort(-counts[frequent], kind="stable")[:PAIRS_PER_PASS]]
         chosen = np.sort(ordered[starts[best]])
-        place = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = chosen[place] == pairs
-        at = np.arange(len(pairs))
-        run_start = np.maximum.accumulate(np.where(hit & ~np.r_[False, hit[:-1]], at, 0))
-        hit &= (at - run_start) % 2 == 0
+        # Most places are ruled out by their left or right id alone.
         expansion = np.concatenate(lengths)
         symbol = len(expansion)
+        left, right = np.zeros((2, symbol), bool)
+        left[chosen >> 32], right[chosen & 0xFFFFFFFF] = True, True
+        likely = np.flatnonzero(left[sequence[:-1]] & right[sequence[1:]])
+        place = np.minimum(np.searchsorted(chosen, pairs[likely]), len(chosen) - 1)
+        found = chosen[place] == pairs[likely]
+        at, place = likely[found], place[found]
+        place_in_run = np.arange(len(at))
+        run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place_in_run, 0))
+        every_other = (place_in_run - run_start) % 2 == 0
+        at, place = at[every_other], place[every_other]
         rule = np.c_[chosen >> 32, chosen & 0xFFFFFFFF]
         rules.append(rule)
         lengths.append(expansion[rule].sum(1))
-        sequence[:-1][hit] = symbol + place[hit]
-        sequence = sequence[~np.r_[False, hit]]
+        sequence[at] = symbol + place
+        sequence = np.delete(sequence, at + 1)
     rules = np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
     return rules, np.concatenate(lengths)[first:], sequence, first
 
 
-def expand(rules: np.ndarray, sequence: np.ndarray, first: int) -> np.ndarray:
-    """Undo ``compress`` for any part of the sequence: all symbols are replaced by their pairs until
-    only ids are left."""
-    while (symbols := sequence >= first).any():
+def gather(table: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``table`` with these starts and lengths, one after the other."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return table[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
+
+
+def expand(rules: np.ndarray, lengths: np.ndarray, sequence: np.ndarray, first: int) -> np.ndarray:
+    """Undo ``compress`` for any part of the sequence. The symbols are spelled out once, by replacing
+    all of them by their pairs until only ids are left, and then looked up."""
+    spelled = np.arange(first, first + len(rules))
+    while (symbols := spelled >= first).any():
         sizes = np.where(symbols, 2, 1)
         ends = np.cumsum(sizes)
-        longer = np.repeat(sequence, sizes)
-        pairs = rules[sequence[symbols] - first]
-        longer[ends[symbols] - 2], longer[ends[symbols] - 1] = pairs[:, 0], pairs[:, 1]
-        sequence = longer
-    return sequence
+        pairs = rules[spelled[symbols] - first]
+        spelled = np.repeat(spelled, sizes)
+        spelled[ends[symbols] - 2], spelled[ends[symbols] - 1] = pairs[:, 0], pairs[:, 1]
+    sizes = np.r_[np.ones(first, np.int64), lengths]
+    table = np.r_[np.arange(first), spelled].astype(np.int32)
+    return gather(table, (np.cumsum(sizes) - sizes)[sequence], sizes[sequence])
 
 
 def read_range(rules, lengths, sequence, first: int, start: int, stop: int) -> np.ndarray:
@@ -120,7 +132,7 @@ def read_range(rules, lengths, sequence, first: int, start: int, stop: int) -> n
     sizes = np.where(sequence >= first, lengths[np.maximum(sequence - first, 0)] if len(lengths) else 1, 1)
     ends = np.cumsum(sizes)
     left, right = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-    part = expand(rules, sequence[left:right], first)
+    part = expand(rules, lengths, sequence[left:right], first)
     skipped = start - int(ends[left] - sizes[left]) if left < len(ends) else 0
     return part[skipped:skipped + stop - start]
 
@@ -190,8 +202,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                rules, sequence = (np.frombuffer(row[c], "<i4").astype(np.int64) for c in ("rules", "sequence"))
-                ids = expand(rules.reshape(-1, 2), sequence, row["first_symbol"]).astype("<i4")
+                rules, lengths, sequence = (np.frombuffer(row[c], "<i4") for c in ("rules", "lengths", "sequence"))
+                ids = expand(rules.reshape(-1, 2), lengths, sequence, row["first_symbol"]).astype("<i4")
                 ends = np.cumsum(row["sizes"])
                 parts = [ids[end - size:end].tobytes() for end, size in zip(ends, row["sizes"])]
                 yield pa.RecordBatch.from_arrays(
@@ -199,7 +211,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                      pa.array(parts, pa.binary())], ["doc_id", "start", "ids"],
                 )
 
-    return placed.select("doc_ids", "sizes", "first_symbol", "rules", "sequence", "before").mapInArrow(
+    return placed.select("doc_ids", "sizes", "first_symbol", "rules", "lengths", "sequence", "before").mapInArrow(
         documents, "doc_id long, start long, ids binary"
     )
 

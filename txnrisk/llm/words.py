@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from functools import cache
 
@@ -27,6 +28,8 @@ def byte_letters() -> list[str]:
 
 @cache
 def tokenizer(path: str) -> Tokenizer:
+    # Spark runs a worker for each core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     loaded = Tokenizer.from_file(path)
     loaded.no_truncation()
     loaded.no_padding()
