@@ -113,17 +113,18 @@ def cleaning_report(tagged: DataFrame, spec: CleaningSpec) -> DataFrame:
 
 
 def wallet_quarantine(df: DataFrame) -> DataFrame:
-    """Complete mobile-money rows that pass the audit but fail a domain check, with the reason.
+    """Every mobile-money row that fails a domain check, with the first reason.
 
-    Reasons: 'unknown_type' (type not exactly one of the five) and 'non_binary_flag'
-    (isFlaggedFraud not 0/1); the first failing one is given.
+    Reasons: 'unknown_type' (type not exactly one of the five) and 'non_binary_flag' (isFraud or
+    isFlaggedFraud not 0 or 1). A null fails like any other value outside the domain.
     """
-    spec = WALLET_SPEC
-    ok = ~any_missing(df, spec.columns) & spec.amount_ok() & spec.label_ok()
-    reason = F.when(~F.col("type").isin(*WALLET_TYPES), "unknown_type").when(
-        ~F.col("isFlaggedFraud").isin(0, 1), "non_binary_flag"
+    def outside(column: str, *domain) -> Column:
+        return ~F.coalesce(F.col(column).isin(*domain), F.lit(False))
+
+    reason = F.when(outside("type", *WALLET_TYPES), "unknown_type").when(
+        outside("isFraud", 0, 1) | outside("isFlaggedFraud", 0, 1), "non_binary_flag"
     )
-    return df.where(ok).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return df.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------- schema validation

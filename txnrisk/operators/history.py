@@ -24,11 +24,14 @@ _PRE = Window.unboundedPreceding
 
 
 def step_aggregates(df: DataFrame, account: str, step: str, amount: str) -> DataFrame:
-    """One row per (account, step): rows ``_n``, mean ``_mean`` and centred square sum ``_m2``."""
+    """One row per (account, step): rows ``_n``, mean ``_mean``, centred square sum ``_m2``,
+    and the range of amounts ``_low`` to ``_high``."""
     return df.groupBy(account, step).agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg(amount).alias("_mean"),
         (F.var_pop(amount) * F.count(F.lit(1))).alias("_m2"),
+        F.min(amount).alias("_low"),
+        F.max(amount).alias("_high"),
     )
 
 
@@ -52,16 +55,20 @@ def step_history(per_step: DataFrame, account: str, step: str) -> DataFrame:
         s_before.alias("_sb"),
         q_before.alias("_qb"),
         "_ref",
+        F.min("_low").over(before).alias("_low"),
+        F.max("_high").over(before).alias("_high"),
         F.coalesce(F.sum("_n").over(hours.rangeBetween(-1, -1)), F.lit(0)).cast("int").alias("txn_frequency_1h"),
         F.coalesce(F.sum("_n").over(hours.rangeBetween(-24, -1)), F.lit(0)).cast("int").alias("txn_frequency_24h"),
         (F.col(step) - F.lag(step).over(hours)).cast("int").alias("time_since_last_txn"),
     )
     n = F.col("user_txn_count_so_far")
-    mean = F.when(n > 0, F.col("_ref") + F.col("_sb") / n).otherwise(0.0)
-    var = F.when(n >= 2, F.greatest((F.col("_qb") - F.col("_sb") * F.col("_sb") / n) / (n - 1), F.lit(0.0)))
+    # Equal amounts have no spread; the sums alone would leave a trace of rounding.
+    equal = F.col("_low") == F.col("_high")
+    mean = F.when(equal, F.col("_low")).when(n > 0, F.col("_ref") + F.col("_sb") / n).otherwise(0.0)
+    var = F.when(~equal & (n >= 2), F.greatest((F.col("_qb") - F.col("_sb") * F.col("_sb") / n) / (n - 1), F.lit(0.0)))
     return out.withColumns(
         {"user_amount_mean_so_far": mean, "user_amount_std_so_far": F.coalesce(F.sqrt(var), F.lit(0.0))}
-    ).drop("_sb", "_qb", "_ref")
+    ).drop("_sb", "_qb", "_ref", "_low", "_high")
 
 
 def add_account_history(

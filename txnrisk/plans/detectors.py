@@ -198,15 +198,22 @@ def boosted_trees_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     params = {"n_estimators": 300, "max_depth": 8, "learning_rate": 0.1, "scale_pos_weight": "auto"}
     path = _model_path(spark, data_dir, "wallet_txns", "boosted_trees")
-    stored = record_detector_run(spark, path, "boosted_trees", "paysim", params, scored)
+    stored = record_detector_run(spark, path, "xgboost", "paysim", params, scored)
     return stored.where(F.col("split").isin("val", "test")).select(
         "split", F.col("label").alias("isFraud"), "score", "prediction"
     )
 
 
+def feature_split(rows: DataFrame, features: list[str], seed: int = SEED) -> DataFrame:
+    """Add a 70/15/15 ``split`` that depends on a row's features alone, never on its label."""
+    share = F.pmod(F.xxhash64(F.lit(seed), *features), F.lit(10_000)) / 10_000
+    return rows.withColumn("split", F.when(share < 0.7, "train").when(share < 0.85, "val").otherwise("test"))
+
+
 def isolation_forest_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Isolation forest fitted on card training rows (labels never read), scoring all rows."""
-    split = card_split(spark, data_dir)
+    """Isolation forest fitted on card training rows, scoring all rows. Labels take no part, not
+    even in choosing the training rows."""
+    split = feature_split(card_ingest_clean(spark, data_dir), CARD_FEATURES)
     model = IF.fit_isolation_forest(split.where(F.col("split") == "train").select(*CARD_FEATURES), CARD_FEATURES, seed=SEED)
     scored = IF.score_isolation(split.select("split", "Class", *CARD_FEATURES), model)
     return scored.select("split", "Class", "anomaly_score", "normalized", "prediction")

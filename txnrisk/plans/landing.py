@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,7 +17,7 @@ from txnrisk.operators.splits import (
     stratified_sample as sample_by_class,
 )
 from txnrisk.functions.features import night
-from txnrisk.sources.tables import checkpoint_root, materialize, output_dir, read_table, table_path
+from txnrisk.sources.tables import materialize, output_dir, read_table, standing_dir, table_path
 
 FEATURE_VERSION = "v1"
 
@@ -32,35 +30,37 @@ def merge_landing(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Merge the landing rows not merged yet into the clean table kept under ``table``, latest
     delivery per (source, external_id) winning; returns the current clean table.
 
-    Each merge writes the rejected rows of its batch to ``quarantine/v=N``, the merged table to
-    ``clean/v=N`` (every row records the cleaning version), and last appends (N, through) to
-    ``commits``, where ``through`` is the latest ingested_at merged (in microseconds). A run starts from the
-    newest committed version and takes only landing rows ingested after its ``through``, so a
-    restart after a stop resumes there: an uncommitted version is simply written again, and
-    no row is merged or quarantined twice. A run with nothing new writes nothing.
+    Merge N writes the ids of its rows to ``merged/v=N``, the rejected ones with their reason to
+    ``quarantine/v=N``, the clean table to ``clean/v=N``, and last its number to ``commits``. A row
+    is new if no committed merge holds its id, whenever it was ingested, so deliveries may come
+    in any order and any division into batches. A merge that was stopped is written again.
     """
     try:
-        last = spark.read.parquet(f"{table}/commits").orderBy(F.col("v").desc()).first()
+        last = spark.read.parquet(f"{table}/commits").agg(F.max("v")).first()[0]
     except AnalysisException:  # first run: nothing committed yet
-        last = None
-    current = None
-    fresh = raw
-    if last is not None:
-        current = spark.read.parquet(f"{table}/clean/v={last['v']}").drop("cleaning_version")
-        fresh = raw.where(F.unix_micros("ingested_at") > F.lit(last["through"]))
-    through = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-    if through is None:
-        return spark.read.parquet(f"{table}/clean/v={last['v']}") if last is not None else L.upsert(raw.limit(0))
-    nxt = last["v"] + 1 if last is not None else 1
-    L.quarantine(fresh).write.mode("overwrite").parquet(f"{table}/quarantine/v={nxt}")
-    merged = L.merge_clean(current, fresh) if current is not None else L.upsert(fresh)
+        last = 0
+    ids = raw.select("id")
+    if last:
+        done = spark.read.schema("id bigint, v int").parquet(f"{table}/merged").where(F.col("v") <= last)
+        ids = ids.join(done, "id", "left_anti")
+    version = last + 1
+    ids.write.mode("overwrite").parquet(f"{table}/merged/v={version}")
+    ids = spark.read.schema("id bigint").parquet(f"{table}/merged/v={version}")
+    if last and ids.isEmpty():
+        return spark.read.parquet(f"{table}/clean/v={last}")
+    fresh = raw.join(ids, "id", "left_semi").select(*raw.columns)
+    L.quarantine(fresh).write.mode("overwrite").parquet(f"{table}/quarantine/v={version}")
+    merged = L.merge_clean(spark.read.parquet(f"{table}/clean/v={last}"), fresh) if last else L.upsert(fresh)
     merged.withColumn("cleaning_version", F.lit(L.CLEANING_VERSION)).write.mode("overwrite").parquet(
-        f"{table}/clean/v={nxt}"
-    )
-    spark.createDataFrame([(nxt, through)], "v int, through bigint").write.mode("append").parquet(
-        f"{table}/commits"
+        f"{table}/clean/v={version}"
     )
-    return spark.read.parquet(f"{table}/clean/v={nxt}")
+    spark.createDataFrame([(version,)], "v int").write.mode("append").parquet(f"{table}/commits")
+    return spark.read.parquet(f"{table}/clean/v={version}")
+
+
+def clean_table_place(spark: SparkSession, data_dir: str) -> str:
+    """Where the clean table of a landing table is kept, for batch runs and streams alike."""
+    return standing_dir(spark, "landing_clean", table_path(data_dir, "raw_transactions"))
 
 
 def raw_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +68,9 @@ def raw_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine), latest delivery per (source, external_id) kept.
 
     The clean table lives in one place per landing table and grows by merges: a run merges
-    only deliveries ingested after the last committed merge (see :func:`merge_landing`)."""
-    path = table_path(data_dir, "raw_transactions")
-    place = f"{checkpoint_root(spark)}/tables/landing_clean-{hashlib.sha1(path.encode()).hexdigest()[:16]}"
-    return merge_landing(spark, landing(spark, data_dir), place).drop("cleaning_version")
+    only deliveries that no earlier one holds (see :func:`merge_landing`)."""
+    table = clean_table_place(spark, data_dir)
+    return merge_landing(spark, landing(spark, data_dir), table).drop("cleaning_version")
 
 
 def raw_transactions_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,7 @@ def refresh_feature_store(previous_clean: DataFrame, clean: DataFrame, store: Da
     Every feature depends only on its own account's rows, so only touched accounts are
     recomputed: accounts of rows that entered the clean table and of rows that left it (a later
     delivery replaced them). The stored rows of all other accounts are kept as written. The
-    result equals a full rebuild over ``clean``.
+    result equals a full rebuild over ``clean``; ``recomputed`` marks the rows of touched accounts.
     """
     before, after = _wallet_accounts(previous_clean), _wallet_accounts(clean)
     entered = after.join(before.select("raw_id"), ["raw_id"], "left_anti")
@@ -140,13 +139,27 @@ def refresh_feature_store(previous_clean: DataFrame, clean: DataFrame, store: Da
         store.join(after.withColumnRenamed("raw_id", "transaction_id"), ["transaction_id"])
         .join(touched, ["_acct"], "left_anti")
         .drop("_acct")
+        .withColumn("recomputed", F.lit(False))
     )
     redo = feature_store_rows(
         clean.join(touched.withColumnRenamed("_acct", "origin_account"), ["origin_account"], "left_semi")
-    )
+    ).withColumn("recomputed", F.lit(True))
     return kept.unionByName(redo.select(*kept.columns))
 
 
+def feature_store_refresh(spark: SparkSession, data_dir: str, batch_days: int = 7) -> DataFrame:
+    """Feature store after a second landing batch, the deliveries of the last ``batch_days`` days:
+    the store of the first batch is kept, and only touched accounts are computed anew."""
+    raw = landing(spark, data_dir)
+    last = raw.agg(F.max("ingested_at") - F.make_dt_interval(F.lit(batch_days))).first()[0]
+    path = output_dir(spark, "refresh", table_path(data_dir, "raw_transactions"), params=f"{FEATURE_VERSION},{batch_days}")
+    late = F.col("ingested_at") > F.lit(last)
+    before = materialize(spark, f"{path}/clean-1", lambda: L.upsert(raw.where(~late)))
+    store = materialize(spark, f"{path}/store-1", lambda: feature_store_rows(before))
+    after = materialize(spark, f"{path}/clean-2", lambda: L.merge_clean(before, raw.where(late)))
+    return refresh_feature_store(before, after, store)
+
+
 def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-store table for clean mobile-money transactions, written with its feature
     version. This is the full build; when the clean table is merged with new deliveries,

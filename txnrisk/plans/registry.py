@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from txnrisk.functions.columns import f1_from_counts
+from txnrisk.operators.landing import json_object
 from txnrisk.sources.schemas import DATASETS, MODEL_TYPES, RUN_STATUSES, SPLITS
 from txnrisk.sources.tables import output_dir, read_table, table_path
 
@@ -201,7 +202,7 @@ def parse_hyperparameters(experiments: DataFrame) -> DataFrame:
     text is not a JSON object. Numbers are read as their JSON text; integer settings must be
     whole numbers."""
     h = F.col("hyperparameters")
-    is_object = F.json_object_keys(h).isNotNull()
+    is_object = json_object(h)
     parsed = F.from_json(h, HYPERPARAMETER_FIELDS, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
     def setting(name: str) -> Column:
@@ -240,7 +241,7 @@ def resampling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     model type (only pairs having both kinds)."""
     rows = _successful_latest(spark, data_dir).where(F.col("split") == "val")
     h = F.col("hyperparameters")
-    res = F.when(F.json_object_keys(h).isNotNull(), F.get_json_object(h, "$.resampling"))
+    res = F.when(json_object(h), F.get_json_object(h, "$.resampling"))
     kind = F.coalesce(res, F.lit("none"))
     f1 = F.col("f1_score").cast("double")
     agg = rows.withColumn("_kind", kind).groupBy("dataset", "model_type").agg(

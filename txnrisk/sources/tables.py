@@ -12,11 +12,17 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from txnrisk.sources.schemas import SCHEMAS
 
 
+OUTPUT_SETTING = "spark.txnrisk.output.dir"
+#: Raised when written tables change their meaning, so that older ones are not read as new.
+LAYOUT = "2"
+
+
 class SchemaMismatch(ValueError):
     """The stored column set differs from the expected one."""
 
@@ -68,10 +74,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """The folder for everything that outlives one application: written tables, models, stream
+    checkpoints and the run registry.
+
+    It is ``spark.txnrisk.output.dir`` or else ``spark.checkpoint.dir``, used exactly as given, so
+    the next application finds what this one wrote. Without either, results live as long as the
+    session's own checkpoint folder.
+    """
+    given = spark.conf.get(OUTPUT_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{given.rstrip('/')}/txnrisk" if given else checkpoint_root(spark)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """The data files behind a table path (their names change when the table is rewritten)."""
+    """One number for the data files behind a table path: their names, sizes and times of change.
+    Spark reads the file list and folds it; no file content is read."""
     try:
-        return ",".join(sorted(spark.read.parquet(path).inputFiles()))
+        files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+        return str(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first())
     except AnalysisException:
         return path
 
@@ -82,9 +102,14 @@ def output_dir(spark: SparkSession, job: str, *inputs: str, params: str = "") ->
     The name derives from the inputs' data files and the parameters, so a rerun on unchanged
     inputs addresses the same folder and a changed input gets a new one.
     """
-    key = "|".join([*(fingerprint(spark, p) for p in inputs), params])
+    key = "|".join([*(fingerprint(spark, p) for p in inputs), params, LAYOUT])
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/tables/{job}-{digest}"
+    return f"{output_root(spark)}/tables/{job}-{digest}"
+
+
+def standing_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The one place of a job that keeps up with a growing source, whatever files that holds."""
+    return f"{output_root(spark)}/standing/{job}-{hashlib.sha1(f'{source}|{LAYOUT}'.encode()).hexdigest()[:16]}"
 
 
 def committed(spark: SparkSession, path: str) -> bool:

@@ -23,18 +23,19 @@ from txnrisk.functions import features as FX
 from txnrisk.functions.columns import any_missing
 from txnrisk.operators import landing as L
 from txnrisk.operators.rules import wallet_rules
+from txnrisk.plans.landing import clean_table_place, landing, merge_landing
 from txnrisk.sources.schemas import LANDING_SOURCES, RAW_SCHEMA, WALLET_COLUMNS, WALLET_SCHEMA, WALLET_TYPES
-from txnrisk.sources.tables import output_dir, table_path
+from txnrisk.sources.tables import standing_dir, table_path
 
 
-def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """The table ``name`` as a file stream (the pattern matches the table's file or folder)."""
+def stream_source(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """The table ``name`` as a file stream (the pattern matches the table's file or folder); a batch
+    takes all new files unless ``files_per_batch`` limits it."""
     path = table_path(data_dir, name)
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path[:-1] + "[" + path[-1] + "]")
-    )
+    stream = spark.readStream.schema(schema)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
 def run_keyed_updates(state: DataFrame, sink: str, checkpoint: str) -> None:
@@ -79,31 +80,26 @@ def newest_per_key(spark: SparkSession, sink: str, keys: Sequence[str], schema_d
 
 
 def _place(spark: SparkSession, job: str, data_dir: str, source: str) -> tuple[str, str]:
-    base = output_dir(spark, job, table_path(data_dir, source))
+    base = standing_dir(spark, job, table_path(data_dir, source))
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-UPSERT_DDL = (
-    "raw_id bigint, source string, external_id string, amount decimal(15,2), transaction_type string, "
-    "origin_account string, destination_account string, transaction_step int, is_fraud boolean, "
-    "ingested_at timestamp"
-)
+def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the clean transaction table current from the landing stream.
 
+    Each batch is merged into the same clean table that batch runs keep, rejected rows going to its
+    quarantine. The merge knows the rows it holds, so a batch that is replayed after a stop adds
+    nothing, and the stream itself needs no state. Returns the clean table."""
+    table = clean_table_place(spark, data_dir)
+    _, checkpoint = _place(spark, "stream_landing_clean", data_dir, "raw_transactions")
 
-def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the clean transaction table current from the landing stream: latest delivery per
-    (source, external_id) wins (ties: larger id), rejected rows go to quarantine as they
-    arrive. Returns the clean table after the stream is consumed."""
-    raw = stream_source(spark, data_dir, "raw_transactions", RAW_SCHEMA)
-    sink, ckpt = _place(spark, "stream_landing_clean", data_dir, "raw_transactions")
-    q_sink, q_ckpt = _place(spark, "stream_landing_quarantine", data_dir, "raw_transactions")
-    run_appends(L.quarantine(raw), q_sink, q_ckpt)
-    clean_rows = L.to_clean_rows(L.accepted(raw))
-    state = clean_rows.groupBy("source", "external_id").agg(
-        F.max_by(F.struct(*L.UPSERT_COLUMNS), F.struct("ingested_at", "raw_id")).alias("r")
-    ).select("r.*")
-    run_keyed_updates(state, sink, ckpt)
-    return newest_per_key(spark, sink, ["source", "external_id"], UPSERT_DDL).select(*L.UPSERT_COLUMNS)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_landing(batch.sparkSession, batch, table)
+
+    stream = stream_source(spark, data_dir, "raw_transactions", RAW_SCHEMA)
+    query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    query.trigger(availableNow=True).start().awaitTermination()
+    return merge_landing(spark, landing(spark, data_dir).limit(0), table).select(*L.UPSERT_COLUMNS)
 
 
 def stream_hourly_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
