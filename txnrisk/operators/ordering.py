@@ -12,14 +12,12 @@ finish inside each bucket:
   buckets stay balanced whatever the value distribution; only the bucket totals table (groups x
   buckets rows) sees a group-wide window.
 
-Both size their buckets from the data. Groups of at most ``BUCKET_ROWS`` rows are handled by
-a plain window (one task per group). Larger groups are bucketed, and when a bucket would hold
-more than ``BUCKET_ROWS`` rows the buckets are refined (more hex digits, more quantile splits)
-so that no task sorts more than about that many rows, however large the table grows.
-
-The bucket tables are small by construction; joins against them are left to adaptive query
-execution, which broadcasts them when their measured size is under the broadcast threshold and
-shuffles otherwise.
+Both take one path at every size. When a bucket would hold more than ``BUCKET_ROWS`` rows, the
+buckets are refined (more hex digits, more quantile splits), so that no task sorts more than
+about that many rows, however large the table grows.
+
+The bucket tables are written first, so their size in bytes is known when Spark plans the join
+against them: under its broadcast threshold they are broadcast, else both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -30,14 +28,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import seeded_key
+from txnrisk.sources.tables import scratch_dir
 
 _PRE = Window.unboundedPreceding
 
 
-# Largest bucket table (rows) that is broadcast; beyond it the join shuffles and adaptive
-# execution splits skewed partitions.
-BROADCAST_ROWS = 200_000
-
 # Target size (rows) of the largest bucket that one task sorts.
 BUCKET_ROWS = 2_000_000
 
@@ -49,15 +44,15 @@ MAX_SPLITS = 1 << 16
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of a large table with a per-group table on ``keys`` (null-safe equality).
 
-    The per-group table is cached and counted first. Within ``BROADCAST_ROWS`` it is broadcast,
-    so rows of a heavy group never meet in one task; a larger one is joined by shuffle. Keys
-    are renamed first, so joining two tables derived from one source stays unambiguous.
+    The per-group table is written first, so Spark knows its bytes and broadcasts it only if they
+    are within its threshold. Keys are renamed, so joining two tables derived from one source
+    stays unambiguous.
     """
     keys = list(keys)
     renamed = small.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in small.columns if c not in keys])
-    renamed = renamed.cache()
-    if renamed.count() <= BROADCAST_ROWS:
-        renamed = F.broadcast(renamed)
+    path = scratch_dir(big.sparkSession, "buckets")
+    renamed.write.parquet(path)
+    renamed = big.sparkSession.read.schema(renamed.schema).parquet(path)
     cond = [F.col(k).eqNullSafe(F.col(f"_j_{k}")) for k in keys]
     return big.join(renamed, cond, "inner").drop(*[f"_j_{k}" for k in keys])
 
@@ -82,25 +77,14 @@ def seeded_rank(
 
     def bucketed(digits: int) -> tuple[DataFrame, DataFrame]:
         rows = df.withColumn("_rk_key", key).withColumn("_rk_bucket", F.substring("_rk_key", 1, digits))
-        return rows, rows.groupBy(*group_cols, "_rk_bucket").agg(F.count(F.lit(1)).alias("_rk_n")).cache()
-
-    keyed, counts = bucketed(prefix_hex)
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_rk_n").alias("_g"), F.max("_rk_n").alias("_b"))
-    largest, biggest = sizes.agg(F.max("_g"), F.max("_b")).first()
-    if (largest or 0) <= BUCKET_ROWS:
-        # every group fits one task: a plain window over each group
-        counts.unpersist()
-        whole = Window.partitionBy(*group_cols)
-        out = keyed.withColumn(rank_col, F.row_number().over(whole.orderBy("_rk_key", *tiebreak)).cast("long"))
-        if total_col:
-            out = out.withColumn(total_col, F.count(F.lit(1)).over(whole))
-        return out.drop("_rk_key", "_rk_bucket")
-    biggest = biggest or 0
+        return rows, rows.groupBy(*group_cols, "_rk_bucket").agg(F.count(F.lit(1)).alias("_rk_n"))
+
     digits = prefix_hex
+    keyed, counts = bucketed(digits)
+    biggest = counts.agg(F.max("_rk_n")).first()[0] or 0
     while biggest > BUCKET_ROWS * 16 ** (digits - prefix_hex) and digits < MAX_PREFIX_HEX:
         digits += 1
     if digits > prefix_hex:
-        counts.unpersist()
         keyed, counts = bucketed(digits)
     w = Window.partitionBy(*group_cols).orderBy("_rk_bucket")
     offsets = counts.select(
@@ -157,7 +141,7 @@ def running_totals(
     group_cols: Sequence[str],
     value_col: str,
     sum_cols: Sequence[str],
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Prefix sums over an ascending order, per group.
 
@@ -173,33 +157,13 @@ def running_totals(
         )
     group_cols = list(group_cols)
 
-    def split_points(n_buckets: int) -> DataFrame:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        return (
-            df.groupBy(*group_cols)
-            .agg(
-                F.percentile_approx(value_col, probs, 10 * n_buckets).alias("_rt_splits"),
-                F.count(F.lit(1)).alias("_rt_rows"),
-            )
-            .cache()  # one row per group; read by the size check and the join
-        )
-
     biggest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if biggest <= BUCKET_ROWS:
-        # every group fits one task: plain windows over each group
-        order = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(_PRE, -1)
-        whole = Window.partitionBy(*group_cols)
-        return df.withColumns(
-            {
-                **{f"{c}_below": F.coalesce(F.sum(c).over(order), F.lit(0)) for c in sum_cols},
-                **{f"{c}_total": F.sum(c).over(whole) for c in sum_cols},
-            }
-        )
     if biggest > BUCKET_ROWS * buckets:
         buckets = min(MAX_SPLITS, 1 << (-(-biggest // BUCKET_ROWS) - 1).bit_length())
-    splits = split_points(buckets)
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = df.groupBy(*group_cols).agg(F.percentile_approx(value_col, probs, 10 * buckets).alias("_rt_splits"))
     with_bucket = bucket_index(
-        join_small(df, splits.drop("_rt_rows"), group_cols), "_rt_splits", value_col, buckets - 1, "_rt_bucket"
+        join_small(df, splits, group_cols), "_rt_splits", value_col, buckets - 1, "_rt_bucket"
     ).drop("_rt_splits")
     totals = with_bucket.groupBy(*group_cols, "_rt_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
     wb = Window.partitionBy(*group_cols).orderBy("_rt_bucket")
@@ -223,7 +187,7 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: Sequence[float],
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics (0-based position
     p*(n-1)), per group, without collecting a group into one task.
