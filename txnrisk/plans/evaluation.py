@@ -15,7 +15,7 @@ from txnrisk.operators import metrics as M
 from txnrisk.operators.ensemble import combine_scores, disagreement, pick_component_runs, strategy_long
 from txnrisk.operators.ordering import exact_quantiles, seeded_class_rank
 from txnrisk.sources.schemas import SPLITS
-from txnrisk.sources.tables import output_dir, read_table, table_path
+from txnrisk.sources.tables import committed, materialize, output_dir, read_table, table_path
 
 GROUP = ["experiment_id", "split"]
 
@@ -52,10 +52,12 @@ def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per experiment and split; also written as one JSON document per pair."""
-    report = M.evaluation_report(scores(spark, data_dir), GROUP)
+    """Report per experiment and split, computed once per input; also written as one JSON document
+    per pair."""
     out = output_dir(spark, "evaluation_reports", table_path(data_dir, "scored_rows"))
-    report.write.mode("overwrite").partitionBy(*GROUP).json(out)
+    report = materialize(spark, f"{out}/table", lambda: M.evaluation_report(scores(spark, data_dir), GROUP))
+    if not committed(spark, f"{out}/json"):
+        report.write.mode("overwrite").partitionBy(*GROUP).json(f"{out}/json")
     return report
 
 
@@ -92,12 +94,13 @@ def registry_metric_rows(report: DataFrame) -> DataFrame:
 
 
 def append_metric_rows(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Append metric rows to a metrics table, skipping rows already recorded with the same
-    values (a rerun of the same report adds nothing). Splits must be train/val/test."""
+    """Append metric rows to a metrics table, skipping rows already recorded with the same run,
+    split and rounded metrics (a rerun of the same report adds nothing). Splits must be
+    train/val/test."""
     bad = rows.where(F.col("split").isNull() | ~F.col("split").isin(*SPLITS)).limit(1).count()
     if bad:
         raise ValueError("metric rows with a split outside train/val/test")
-    key = [c for c in rows.columns if c != "recorded_at"]
+    key = [c for c in rows.columns if c not in ("recorded_at", "extra_metrics")]
     try:
         existing = spark.read.parquet(table).select(*key)
         new = rows.join(existing, [rows[c].eqNullSafe(existing[c]) for c in key], "left_anti")
@@ -109,7 +112,7 @@ def append_metric_rows(spark: SparkSession, rows: DataFrame, table: str) -> None
 def metrics_registry_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry metric rows of every (experiment, split) report, appended once to the metrics
     table."""
-    rows = registry_metric_rows(M.evaluation_report(scores(spark, data_dir), GROUP))
+    rows = registry_metric_rows(evaluation_report(spark, data_dir))
     table = output_dir(spark, "registry_model_metrics", table_path(data_dir, "scored_rows"))
     append_metric_rows(spark, rows, table)
     return rows

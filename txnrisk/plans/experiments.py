@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,15 +79,17 @@ def experiment_run(spark: SparkSession, data_dir: str, config: dict | None = Non
     unknown = set(cfg) - set(DEFAULT_RUN)
     if unknown:
         raise ValueError(f"unknown settings: {sorted(unknown)}")
-    split = card_split(spark, data_dir)
-    train = split.where(F.col("split") == "train")
-    fit_rows = _resample(train, cfg["resampling"])
-    scored = None
-    for name in cfg["models"]:
-        s = _score_model(name, fit_rows, split).withColumn("model_type", F.lit(name))
-        scored = s if scored is None else scored.unionByName(s)
+    if cfg["dataset"] != "creditcard":
+        raise ValueError(f"this job runs on creditcard, not {cfg['dataset']}")
+
+    def fit_and_score() -> DataFrame:
+        split = card_split(spark, data_dir)
+        fit_rows = _resample(split.where(F.col("split") == "train"), cfg["resampling"])
+        scored = [_score_model(m, fit_rows, split).withColumn("model_type", F.lit(m)) for m in cfg["models"]]
+        return reduce(DataFrame.unionByName, scored)
+
     out = output_dir(spark, "experiment_scores", table_path(data_dir, "card_txns"), params=json.dumps(cfg, sort_keys=True))
-    stored = materialize(spark, out, lambda: scored)
+    stored = materialize(spark, out, fit_and_score)
     report = M.evaluation_report(stored, ["model_type", "split"])
     run_ids = {m: int(hashlib.sha1(f"{out}|{m}".encode()).hexdigest()[:15], 16) for m in cfg["models"]}
     registry = f"{out}-registry"
@@ -130,14 +133,17 @@ def cross_validation_run(spark: SparkSession, data_dir: str, folds: int = CV_FOL
     assigned = ranked.withColumn("fold", F.pmod(F.col("_rk") - 1, F.lit(folds)).cast("int")).drop("_rk")
     out = output_dir(spark, "cross_validation", table_path(data_dir, "card_txns"), params=f"k={folds}")
     table = materialize(spark, f"{out}/folds", lambda: assigned)
-    scored = None
-    for f in range(folds):
-        model = ML.fit_random_forest(table.where(F.col("fold") != f), CARD_MODEL_FEATURES, "Class", seed=SEED)
-        s = ML.score(model, table.where(F.col("fold") == f)).select(
-            "fold", F.col("Class").alias("label"), "score", F.col("prediction").cast("int")
+
+    def score_fold(fold: int) -> DataFrame:
+        model = ML.fit_random_forest(table.where(F.col("fold") != fold), CARD_MODEL_FEATURES, "Class", seed=SEED)
+        return ML.score(model, table.where(F.col("fold") == fold)).select(
+            F.lit(0).cast("bigint").alias("experiment_id"), "fold", F.col("Class").alias("label"), "score",
+            F.col("prediction").cast("int"),
         )
-        scored = s if scored is None else scored.unionByName(s)
-    scores = materialize(spark, f"{out}/scores", lambda: scored.withColumn("experiment_id", F.lit(0).cast("bigint")))
+
+    scores = materialize(
+        spark, f"{out}/scores", lambda: reduce(DataFrame.unionByName, [score_fold(f) for f in range(folds)])
+    )
     per_fold = M.fold_metrics(scores).drop("experiment_id")
     materialize(spark, f"{out}/summary", lambda: M.fold_summary(M.fold_metrics(scores)).drop("experiment_id"))
     return per_fold
