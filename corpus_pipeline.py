@@ -53,7 +53,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_taken"])).where("_copies > 0")
+    # One plan at every size: the texts are shuffled to their counts, which have no bound.
+    taken = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["_taken"])).where("_copies > 0")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
