@@ -32,8 +32,8 @@ from txnrisk.llm.words import byte_letters, lower_words, tokenizer
 
 LEXICON_WORDS = 100_000
 #: Distinct words that a worker counts before it passes them on, and merged words that it remembers.
-COUNTED = 300_000
-REMEMBERED = 150_000
+COUNTED = 150_000
+REMEMBERED = 100_000
 
 
 class Vocabulary:

@@ -8,13 +8,26 @@ from pyspark.sql import functions as F
 from txnrisk.sources.tables import scratch_dir
 
 
+#: Rows handed to Python at a time. Texts are long, and both sides hold a whole batch.
+BATCH_ROWS = 2000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's rows per Arrow batch to what suits texts, if it is higher."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def store(df: DataFrame, job: str = "llm") -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that later steps, and tasks repeated
     after an executor was lost, start from fixed rows."""
+    limit_batches(df.sparkSession)
     path = scratch_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
