@@ -13,6 +13,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # a new place for outputs, so that no test reads what an earlier run stored
+        .config("spark.txnrisk.output.dir", tempfile.mkdtemp(prefix="txnrisk-test-outputs-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
