@@ -1,12 +1,15 @@
 import hashlib
 import os
 import zlib
+from itertools import chain, islice, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 from tokenizers import Tokenizer
 
-from txnrisk.llm import bpe, token_files
+from txnrisk.llm import bpe, token_files, words
 
 
 @pytest.fixture(scope="module")
@@ -43,13 +46,13 @@ def test_round_trip_equals_the_library(spark, folder):
 
 def test_lexicon_finds_its_words_alone(folder, tmp_path):
     vocabulary = bpe.vocabulary(os.path.join(folder, "word_bpe_49k.json"))
-    words = ["tap", "taps", "top", "tops", "stop", "é", "t"]
-    bpe.Lexicon.build(words, vocabulary, f"{tmp_path}/words.npy")
+    known = ["tap", "taps", "top", "tops", "stop", "é", "t"]
+    bpe.Lexicon.build(known, vocabulary, f"{tmp_path}/words.npy")
     lexicon = bpe.Lexicon(f"{tmp_path}/words.npy")
-    places = lexicon.places([*words, "ta", "tapss", "", "è"])
+    places = lexicon.places([*known, "ta", "tapss", "", "è"])
     assert (places[7:] == -1).all()
     ids = [lexicon.ids[lexicon.offsets[p]:lexicon.offsets[p + 1]].tolist() for p in places[:7]]
-    assert ids == [vocabulary.merge(w) for w in words]
+    assert ids == [vocabulary.merge(w) for w in known]
     # "tap" and "top" end alike, with and without an s, so they share those states.
     assert len(lexicon.next) // 257 < 12
 
@@ -85,3 +88,21 @@ def test_grammar_gives_back_any_range(ids):
     assert len(sequence) <= len(ids) and (len(ids) < 100 or len(sequence) < 0.7 * len(ids))
     for start, stop in ((0, len(ids)), (3, 4), (len(ids) // 2, len(ids) // 2 + 20)):
         assert token_files.read_range(rules, lengths, sequence, first, start, stop).tolist() == ids[start:stop].tolist()
+
+
+def test_pieces_are_those_of_the_pattern():
+    """All short texts over a few telling characters, made up, several to a batch."""
+    pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    texts = ["".join(letters) for n in range(5) for letters in product("s'l \n1é.S", repeat=n)]
+    # The first row is cut off, so that the others don't start at the array's first byte.
+    batch = pa.array(["cut off", *texts, "<|end|> s", "中 s", ""])[1:]
+    spaced, counts = words.pieces(batch, ["<|end|>"], spaced=True)
+    expected = [*map(pattern.findall, texts), ["<|end|> s"], ["中 s"], []]
+    assert spaced.to_pylist() == list(chain.from_iterable(expected))
+    assert counts.tolist() == list(map(len, expected))
+    found, counts = words.pieces(batch, ["<|end|>"], spaced=False)
+    found = iter(found.to_pylist())
+    for text, count in zip(texts, counts):
+        parts = list(islice(found, int(count)))
+        assert "".join(parts) == text
+        assert [p.strip().lower() for p in parts if p.strip()] == words.WORDS.findall(text.lower())

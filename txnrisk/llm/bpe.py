@@ -18,9 +18,9 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
@@ -28,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import read
-from txnrisk.llm.words import byte_letters, lower_words, tokenizer
+from txnrisk.llm.words import PLAIN, byte_letters, distinct_pieces, gather, lower_words, runs, tokenizer
 
 LEXICON_WORDS = 100_000
 #: Distinct words that a worker counts before it passes them on, and merged words that it remembers.
 COUNTED = 150_000
 REMEMBERED = 100_000
+#: Characters beyond which a piece is not remembered: it may be a whole text.
+LONG_PIECE = 100
 
 
 class Vocabulary:
@@ -47,8 +49,8 @@ class Vocabulary:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word by the file's ranked merges."""
-        letters = byte_letters()
-        return [t.id for t in self.model.tokenize("".join([letters[b] for b in word.encode(errors="surrogateescape")]))]
+        letters = map(byte_letters().__getitem__, word.encode(errors="surrogateescape"))
+        return [t.id for t in self.model.tokenize("".join(letters))]
 
     def tokens(self) -> pa.Array:
         """The string of each id."""
@@ -141,18 +143,31 @@ def lexicon(path: str) -> Lexicon:
 
 
 def _count_words(path: str):
+    special = vocabulary(path).special
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(lower_words(text.as_py() or "", path))
+            for start, end in runs(batch.column(0)):
+                texts = batch.column(0).slice(start, end - start).fill_null("")
+                codes, distinct, _ = distinct_pieces(texts, special, spaced=False)
+                for piece, n in zip(distinct, np.bincount(codes, minlength=len(distinct)).tolist()):
+                    if len(piece) <= LONG_PIECE:
+                        seen[piece] += n
+                    else:
+                        for word in lower_words(piece, path):
+                            seen[word] += n
                 if len(seen) > COUNTED:
                     yield flush(seen)
         yield flush(seen)
 
     def flush(seen: Counter[str]) -> pa.RecordBatch:
-        readable = {w: n for w, n in seen.items() if w.isprintable()}
+        words: Counter[str] = Counter()
+        for piece, n in seen.items():
+            for word in lower_words(piece, path):
+                words[word] += n
         seen.clear()
+        readable = {w: n for w, n in words.items() if w.isprintable()}
         return pa.RecordBatch.from_arrays(
             [pa.array(readable, pa.string()), pa.array(readable.values(), pa.int64())], ["word", "count"]
         )
@@ -183,60 +198,44 @@ class Encoder:
         self.vocabulary, self.lexicon = vocabulary(path), lexicon(lexicon_path)
         self.merged: dict[str, list[int]] = {}
 
-    def _pieces(self, text: str) -> list[str]:
+    def _merge(self, piece: str) -> list[int]:
+        """Ids of a piece that isn't in the lexicon: a word, white space, or a whole text."""
         path, special = self.vocabulary.path, self.vocabulary.special
-        if not any(s in text for s in special):
-            return lower_words(text, path)
         return [
-            piece for part in self.vocabulary.special_pattern.split(text)
-            for piece in ([(part,)] if part in special else lower_words(part, path))
+            i for part in self.vocabulary.special_pattern.split(piece)
+            for i in ([special[part]] if part in special
+                      else chain.from_iterable(map(self.vocabulary.merge, lower_words(part, path))))
         ]
 
-    def _unseen(self, word: str | tuple) -> list[int]:
-        if isinstance(word, tuple):
-            return [self.vocabulary.special[word[0]]]
-        ids = self.merged.get(word)
+    def _unseen(self, piece: str) -> list[int]:
+        if len(piece) > LONG_PIECE:
+            return self._merge(piece)
+        ids = self.merged.get(piece)
         if ids is None:
             if len(self.merged) >= REMEMBERED:
                 self.merged.clear()
-            ids = self.merged[word] = self.vocabulary.merge(word)
+            ids = self.merged[piece] = self._merge(piece)
         return ids
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text."""
-        pieces = [self._pieces(text) for text in texts]
-        flat = np.empty(sum(map(len, pieces)), object)
-        flat[:] = [piece for each in pieces for piece in each]
-        codes, words = pd.factorize(flat)
-        places = self.lexicon.places([w if isinstance(w, str) else "" for w in words])
-        unseen = [self._unseen(word) for word in words[places < 0]]
+        codes, distinct, counts = distinct_pieces(texts, self.vocabulary.special, spaced=False)
+        # Only plain pieces are surely spelled in the lexicon as they are in lower case.
+        places = self.lexicon.places([p.strip(" ").lower() if PLAIN.fullmatch(p) else "" for p in distinct])
+        unseen = [self._unseen(distinct[i]) for i in np.flatnonzero(places < 0)]
         # One table of ids: those of the lexicon, then those of this batch's other words.
         starts, table = self.lexicon.offsets, self.lexicon.ids
         more = np.cumsum([0, *map(len, unseen)])
-        begin, length = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        begin, length = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
         known = places >= 0
         begin[known], length[known] = starts[places[known]], np.diff(starts)[places[known]]
         begin[~known], length[~known] = more[:-1] + len(table), np.diff(more)
         table = np.concatenate([table, np.array([i for ids in unseen for i in ids], np.int32)])
-        lengths = length[codes]
-        ends = np.cumsum(lengths)
-        ids = table[np.repeat(begin[codes] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.r_[0, ends][np.cumsum([0, *map(len, pieces)])]
+        bounds = np.r_[0, np.cumsum(length[codes])][np.r_[0, np.cumsum(counts)]]
+        ids = gather(table, begin[codes], length[codes])
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
-def _runs(values: pa.Array, characters: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Bounds of slices of a batch that hold about so many characters or ids, one row at least."""
-    sizes = np.cumsum(np.diff(values.offsets.to_numpy()) if pa.types.is_list(values.type)
-                      else pc.binary_length(values).fill_null(0).to_numpy())
-    start = 0
-    while start < len(values):
-        reached = (sizes[start - 1] if start else 0) + characters
-        end = max(start + 1, int(np.searchsorted(sizes, reached, "right")))
-        yield start, end
-        start = end
-
-
 def encode(docs: DataFrame, path: str, words: int = LEXICON_WORDS) -> DataFrame:
     """(doc_id, ids): token ids of every whole text under the tokenizer file at ``path``."""
     name = share_lexicon(docs, path, words)
@@ -244,9 +243,9 @@ def encode(docs: DataFrame, path: str, words: int = LEXICON_WORDS) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(path, SparkFiles.get(name))
         for batch in batches:
-            for start, end in _runs(batch.column(1)):
+            for start, end in runs(batch.column(1)):
                 rows = batch.slice(start, end - start)
-                ids = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
+                ids = encoder.encode(rows.column(1).fill_null(""))
                 yield pa.RecordBatch.from_arrays([rows.column(0), ids], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -259,7 +258,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = vocabulary(path).tokens()
         for batch in batches:
-            for start, end in _runs(batch.column(1)):
+            for start, end in runs(batch.column(1)):
                 rows = batch.slice(start, end - start)
                 ids = rows.column(1)
                 offsets = pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py())

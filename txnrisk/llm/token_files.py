@@ -15,15 +15,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.bpe import vocabulary
 from txnrisk.llm.frames import read, running_total
-from txnrisk.llm.words import PLAIN, SPACED_WORDS, tokenizer
+from txnrisk.llm.words import PLAIN, distinct_pieces, gather, runs, tokenizer
 from txnrisk.sources.tables import scratch_dir
 
 END_ID = 2
@@ -32,37 +34,53 @@ BLOCK_IDS = 1 << 21
 PAIRS_PER_PASS = 2048
 PASSES = 6
 LEAST_COUNT = 16
-REMEMBERED = 400_000
-ENDING = "<|endoftext|>"
+#: Ids of distinct pieces that a worker remembers.
+REMEMBERED = 2_000_000
+#: Characters that are cut into pieces at a time.
+RUN_CHARACTERS = 1 << 22
 
 
 class PieceEncoder:
-    """Ids under the tokenizer file at ``path``. The library encodes each distinct piece once."""
+    """Ids under the tokenizer file at ``path``. Each distinct piece is merged once while remembered."""
 
     def __init__(self, path: str):
-        self.tokenizer = tokenizer(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.vocabulary = vocabulary(path)
+        self.known: dict[str, int] = {}
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all pieces. Row i of the flat table of ids starts at ``starts[i]``."""
+        self.known.clear()
+        self.table, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _ids(self, piece: str) -> list[int]:
+        if PLAIN.fullmatch(piece) and not self.vocabulary.special_pattern.search(piece):
+            return self.vocabulary.merge(piece)
+        return tokenizer(self.vocabulary.path).encode(piece, add_special_tokens=False).ids
+
+    def _learn(self, new: list[str]) -> None:
+        ids = list(map(self._ids, new))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)]
+        self.table = np.r_[self.table, np.fromiter(chain.from_iterable(ids), np.int32)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has."""
-        pieces = [
-            SPACED_WORDS.findall(text) if PLAIN.fullmatch(text) and ENDING not in text else [text] for text in texts
-        ]
-        flat = np.empty(sum(map(len, pieces)), object)
-        flat[:] = [piece for each in pieces for piece in each]
-        codes, distinct = pd.factorize(flat)
-        new = [piece for piece in distinct if piece not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(distinct)
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((piece, np.array(e.ids, np.int32)) for piece, e in zip(new, encoded))
-        ids = [self.known[piece] for piece in distinct]
-        lengths = np.array([len(i) for i in ids], np.int64)
-        starts = np.cumsum(lengths) - lengths
-        table = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        bounds = np.r_[0, np.cumsum(lengths[codes])][np.cumsum([0, *map(len, pieces)])]
-        return gather(table, starts[codes], lengths[codes]), np.diff(bounds)
+        codes, distinct, counts = distinct_pieces(texts, self.vocabulary.special, spaced=True)
+        if len(self.table) > REMEMBERED:
+            self.clear()
+        if new := [piece for piece in distinct if piece not in self.known]:
+            self._learn(new)
+        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[codes]
+        lengths = np.diff(self.starts)[rows]
+        bounds = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts)]]
+        return gather(self.table, self.starts[rows], lengths), np.diff(bounds)
+
+
+@cache
+def piece_encoder(path: str) -> PieceEncoder:
+    """The encoder of this process, which keeps what it learned for later tasks."""
+    return PieceEncoder(path)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -105,13 +123,6 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     return rules, np.concatenate(lengths)[first:], sequence, first
 
 
-def gather(table: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The stretches of ``table`` with these starts and lengths, one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return table[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
-
-
 def expand(rules: np.ndarray, lengths: np.ndarray, sequence: np.ndarray, first: int) -> np.ndarray:
     """Undo ``compress`` for any part of the sequence. The symbols are spelled out once, by replacing
     all of them by their pairs until only ids are left, and then looked up."""
@@ -144,7 +155,7 @@ def _binary(values: np.ndarray) -> bytes:
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> None:
     """Encode ``docs`` in ascending doc_id order, with ``end_id`` after each, into files in ``folder``."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, sizes, names = PieceEncoder(tokenizer_path), [], [], []
+        encoder, held, sizes, names = piece_encoder(tokenizer_path), [], [], []
 
         def block() -> pa.RecordBatch:
             ids = np.concatenate(held)
@@ -156,9 +167,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             return pa.RecordBatch.from_pylist([row], BLOCKS)
 
         for batch in batches:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
-                ids, counts = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+            for start, end in runs(batch.column(1), RUN_CHARACTERS):
+                part = batch.slice(start, end - start)
+                ids, counts = encoder.encode(part.column(1).fill_null(""))
                 held.append(np.insert(ids, np.cumsum(counts), end_id))
                 sizes.extend((counts + 1).tolist())
                 names.extend(part.column(0).to_pylist())
