@@ -74,6 +74,26 @@ def test_licence_notices_near_and_far():
     assert licences.dice(licences.bigrams("a b c"), licences.bigrams("a b d")) == 0.5
 
 
+def test_licence_notices_inside_longer_lines():
+    known = licences.Templates({"free": "you may copy this work freely", "none": "no part of this work may be copied"})
+    prose = "and so the story goes on from one day to the next " * 30
+    found = known.scan(f"Title\n{prose} note that you may copy this work freely, {prose}\n{prose} no part of this\nwork may be copied {prose}")
+    assert [(m["licence"], m["dice"], m["line"], m["lines"]) for m in found] == [("free", 1, 1, 1), ("none", 1, 2, 2)]
+
+
+def test_skipped_starts_lose_no_window():
+    draw = random.Random(7)
+    for _ in range(300):
+        template, text = (" ".join(draw.choice("abcde") for _ in range(n)) for n in (draw.randint(4, 12), 40))
+        known, words = licences.Templates({"x": template}, 0.7), text.split()
+        longest = int((len(template.split()) - 1) * 1.3 / 0.7 + 1e-9) + 1
+        best = max(
+            licences.dice(licences.bigrams(template), licences.bigrams(" ".join(words[i:j])))
+            for i in range(40) for j in range(i + 2, min(i + longest, 40) + 1)
+        )
+        assert max((m["dice"] for m in known.scan(text)), default=0) == (best if best >= 0.7 else 0)
+
+
 def test_size_bounds_lose_no_match():
     draw = random.Random(6)
     sentence = lambda: " ".join(draw.choice("abcd") for _ in range(draw.randint(2, 9)))
