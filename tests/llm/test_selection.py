@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from txnrisk.llm import chat, licences, mixing, quality, toxicity
 from txnrisk.llm.frames import read
+from txnrisk.llm.licence_wordings import full_texts
 
 
 def test_mix_reaches_its_targets(spark):
@@ -94,6 +95,26 @@ def test_skipped_starts_lose_no_window():
         assert max((m["dice"] for m in known.scan(text)), default=0) == (best if best >= 0.7 else 0)
 
 
+def test_common_licences_in_many_wordings():
+    known = licences.common_licences()
+    wordings = {
+        "This software is released under the MIT License.": {"MIT"},
+        "// SPDX-License-Identifier: GPL-2.0-only": {"GPL-2.0"},
+        "SPDX-License-Identifier: MIT OR Apache-2.0": {"Apache-2.0", "MIT"},
+        "You can redistribute it under the terms of the GNU General Public License as published by\nthe Free "
+        "Software Foundation; either version 2 of the License, or any later version.": {"GPL-2.0"},
+        "distributed under the ISC licence": {"ISC"},
+        "Licensed under the Apache License, Version 1.1": {"Apache-1.1"},
+        "Photos: https://creativecommons.org/licenses/by-sa/3.0/": {"CC-BY-SA-3.0"},
+        "She studied at MIT under a general who had a public license.": set(),
+    }
+    for text, names in wordings.items():
+        assert {m["licence"] for m in known.scan(f"Some words before. {text} And some after.")} == names, text
+    for name, text in full_texts().items():
+        changed = "Copyright 2020 Somebody\n" + " ".join(text.replace("HOLDER", "OWNER").split())
+        assert {m["licence"] for m in known.scan(changed)} == {name}
+
+
 def test_size_bounds_lose_no_match():
     draw = random.Random(6)
     sentence = lambda: " ".join(draw.choice("abcd") for _ in range(draw.randint(2, 9)))

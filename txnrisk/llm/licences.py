@@ -23,23 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.llm.frames import read
+from txnrisk.llm.licence_wordings import full_texts, phrases
 
 MIN_DICE = 0.8
 WORD = re.compile(r"\w+")
 
-#: Short notices by which texts commonly state their licence.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
-
 
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower().replace("licence", "license"))
@@ -172,9 +160,16 @@ class Templates:
         return found
 
 
-def scan_licences(docs: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = MIN_DICE) -> DataFrame:
-    """(doc_id, licences, matches) of every document: names of the licences found, and each match."""
-    known = Templates(templates, least)
+def common_licences(least: float = MIN_DICE) -> Templates:
+    """The full texts and short forms of common licences."""
+    return Templates(full_texts(), least, phrases())
+
+
+def scan_licences(docs: DataFrame, templates: dict[str, str] | None = None, least: float = MIN_DICE) -> DataFrame:
+    """(doc_id, licences, matches) of every document: names of the licences found, and each match.
+
+    Without ``templates``, common licences are looked for."""
+    known = common_licences(least) if templates is None else Templates(templates, least)
     match = pa.struct([("licence", pa.string()), ("dice", pa.float64()), ("line", pa.int32()), ("lines", pa.int32())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
