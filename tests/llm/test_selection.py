@@ -60,6 +60,22 @@ def test_toxicity_on_held_out_labels(spark, data_root):
     assert all(r.severity >= r.probability for r in flagged)
 
 
+def test_toxicity_by_many_rare_words(spark):
+    """Made-up texts; each toxic one holds one of 40 made-up slurs, so each slur is in 2.5 % of them."""
+    draw = random.Random(8)
+    rows = []
+    for i in range(4000):
+        words = [f"plain{draw.randrange(300)}" for _ in range(20)]
+        if i % 4 == 0:
+            words[draw.randrange(20)] = f"slur{i // 4 % 40}"
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_severity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    found = toxicity.severity(docs, model).where("toxic").collect()
+    flagged = {r.doc_id for r in found}
+    assert {i for i in range(0, 4000, 4)} <= flagged and len(flagged) < 1020
+
+
 def test_toxicity_of_odd_rows(odd_docs, no_docs, odd_labels):
     for labels in (odd_labels, odd_labels.where("false")):
         rows = toxicity.severity(odd_docs, toxicity.fit_severity(odd_docs, labels)).collect()

@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from txnrisk.llm.frames import read, store
 
 SAMPLE_DOCUMENTS = 20_000
-VOCABULARY_WORDS = 500
-#: Share of the toxic sample texts that must hold a word before it counts as typical.
-LEAST_SHARE = 0.05
+#: A word is typical from this many toxic sample texts on, if its log odds are above zero by so many
+#: standard errors. Rare words qualify like frequent ones.
 LEAST_TEXTS = 5
+STANDARD_ERRORS = 3
 GRADES = 3
 SEED = 3
 WORD = re.compile(r"\w+")
@@ -65,8 +65,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCUM
     return sample.groupBy("copy_key", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
 
 
-def typical_words(sample: DataFrame, words: int = VOCABULARY_WORDS) -> list[str]:
-    """Words that most favour toxic sample texts, by the log odds of a text to hold them."""
+def typical_words(sample: DataFrame) -> list[str]:
+    """Words that surely favour toxic sample texts, by a lower bound on the log odds of a text to hold them."""
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
         for batch in batches:
@@ -82,10 +82,9 @@ def typical_words(sample: DataFrame, words: int = VOCABULARY_WORDS) -> list[str]
     held = held.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     size = sample.agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("toxic") <= 0).alias("other")).first()
     odds = F.log((F.col("toxic") + 0.5) / (size["toxic"] + 1)) - F.log((F.col("other") + 0.5) / (size["other"] + 1))
-    return [r["word"] for r in (
-        held.where(F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * size["toxic"])).withColumn("odds", odds).where("odds > 1")
-        .orderBy(F.desc(F.col("odds") * F.col("toxic")), "word").limit(words).collect()
-    )]
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
+    typical = held.where(F.col("toxic") >= LEAST_TEXTS).where((odds > 1) & (odds > STANDARD_ERRORS * error))
+    return sorted(r["word"] for r in typical.select("word").collect())
 
 
 class OrdinalModel:
@@ -97,24 +96,30 @@ class OrdinalModel:
 
     def expected_grade(self, counts: Counter[str]) -> tuple[float, float]:
         """Expected severity, and the probability of any toxicity."""
-        score = sum(w * (1 + math.log(counts[word])) for word, w in self.weights.items() if word in counts)
+        score = sum(self.weights[word] * (1 + math.log(n)) for word, n in counts.items() if word in self.weights)
         above = 1 / (1 + np.exp(self.thresholds - score))
         return float(above.sum()), float(above[0])
 
     @classmethod
-    def fit(cls, words: list[str], features: np.ndarray, grades: np.ndarray, steps: int = 2000, decay: float = 1e-4):
+    def fit(
+        cls, words: list[str], text: np.ndarray, word: np.ndarray, value: np.ndarray, grades: np.ndarray,
+        steps: int = 2000, decay: float = 1e-4,
+    ):
         """Gradient descent with momentum scaling on the likelihood of the observed grades.
 
+        Features that aren't zero are given by the number of their text, that of their word, and value.
+
         P(grade = g) is the difference of two neighbouring sigmoids. Gaps between the thresholds
         are exponentials of free numbers, which keeps them in order."""
         levels = max(int(grades.max(initial=0)), 1)
-        free = np.zeros(features.shape[1] + levels)
+        free = np.zeros(len(words) + levels)
         mean, square = np.zeros_like(free), np.zeros_like(free)
         rows = np.arange(len(grades))
         for step in range(1, steps + 1):
             weights, first, gaps = free[:-levels], free[-levels], np.exp(free[len(free) - levels + 1:])
             thresholds = first + np.r_[0, np.cumsum(gaps)]
-            above = 1 / (1 + np.exp(np.clip(thresholds - (features @ weights)[:, None], -30, 30)))
+            scores = np.bincount(text, value * weights[word], len(rows))
+            above = 1 / (1 + np.exp(np.clip(thresholds - scores[:, None], -30, 30)))
             bounded = np.c_[np.ones(len(rows)), above, np.zeros(len(rows))]
             slopes = bounded * (1 - bounded)
             chance = np.maximum(bounded[rows, grades] - bounded[rows, grades + 1], 1e-12)
@@ -123,7 +128,7 @@ class OrdinalModel:
             rise[rows, grades + 1] -= slopes[rows, grades + 1] / chance
             by_threshold = -rise[:, 1:-1].mean(0)
             gradient = np.r_[
-                features.T @ rise.sum(1) / len(rows) - decay * weights, by_threshold.sum(),
+                np.bincount(word, value * rise.sum(1)[text], len(words)) / len(rows) - decay * weights, by_threshold.sum(),
                 np.cumsum(by_threshold[::-1])[::-1][1:] * gaps,
             ]
             mean = 0.9 * mean + 0.1 * gradient
@@ -136,25 +141,28 @@ def fit_severity(docs: DataFrame, labels: DataFrame, size: int = SAMPLE_DOCUMENT
     """Fit the ordinal model on a bounded labelled sample."""
     sample = store(labelled_sample(docs, labels, size))
     words = typical_words(sample)
+    numbers = {word: i for i, word in enumerate(words)}
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [_word_counts(t.as_py()) for t in batch.column(0)]
+            held = [{numbers[w]: n for w, n in _word_counts(t.as_py()).items() if w in numbers} for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([[c[w] for w in words] for c in counts], pa.list_(pa.int64())),
+                [*(pa.array(column, pa.list_(pa.int64())) for column in ([list(h) for h in held], [list(h.values()) for h in held])),
                  batch.column(1)],
-                ["counts", "toxic"],
+                ["words", "counts", "toxic"],
             )
 
-    rows = sample.mapInArrow(features, "counts array<long>, toxic int").toPandas()
+    rows = sample.mapInArrow(features, "words array<long>, counts array<long>, toxic int").toPandas()
     if not words:
         return OrdinalModel([], np.zeros(0), np.full(GRADES, np.inf))
-    counts, toxic = np.stack(rows["counts"]), rows["toxic"].to_numpy() > 0
-    typical = counts.sum(1)
+    toxic = rows["toxic"].to_numpy() > 0
+    word, counts = (np.concatenate(rows[c].to_list()).astype(np.int64) for c in ("words", "counts"))
+    text = np.repeat(np.arange(len(rows)), rows["words"].map(len))
+    typical = np.bincount(text, counts, len(rows))
     some = typical[toxic & (typical > 0)]
     cuts = np.quantile(some, np.arange(1, GRADES) / GRADES) if len(some) else []
     grades = np.where(toxic, 1 + np.searchsorted(cuts, typical), 0)
-    return OrdinalModel.fit(words, np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0), grades)
+    return OrdinalModel.fit(words, text, word, 1 + np.log(counts), grades)
 
 
 def severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
