@@ -1,9 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage reads what the one before wrote, so a lost executor or a stopped run repeats one stage at
-most. All stages but the last return the columns they were given. A document is named by its
-``doc_id``: rows that repeat an id stay or go together, and the stages against duplicates leave one
-row for each id and text.
+most. All stages but the last return the columns they were given. Each row is judged
+by itself, also if its ``doc_id`` is null or occurs again.
 """
 
 from __future__ import annotations
@@ -17,45 +16,59 @@ from txnrisk.llm import bpe, exact_dedup, mixing, quality, simhash_dedup
 from txnrisk.llm.frames import read, store
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for those in ``dropped`` (doc_id)."""
-    gone = store(dropped.select(F.col("doc_id").alias("_gone")).distinct())
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["_gone"]), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` for each row alone, and the given one as ``_given_id``.
 
+    Ids that are all there and all different stay as they are. Otherwise each becomes a struct of the id,
+    a hash of the text and a row number, written so that it stays the same."""
+    given = docs.withColumn("_given_id", F.col("doc_id"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return given
+    row = F.struct("doc_id", F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("row"))
+    return store(given.withColumn("doc_id", row))
 
-def _single_rows(docs: DataFrame) -> DataFrame:
-    """One row for each doc_id and text. Only ids that occur more than once are regrouped."""
-    repeated = store(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again")))
-    if repeated.isEmpty():
-        return docs
-    again = docs["doc_id"].eqNullSafe(repeated["_again"])
-    return docs.join(repeated, again, "left_anti").unionByName(
-        docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+
+def _given(keyed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Undo ``_keyed``: the columns of ``docs``."""
+    return keyed.withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` but for the rows in ``dropped`` (doc_id)."""
+    gone = store(dropped.select(F.col("doc_id").alias("_gone")))
+    return keyed.join(gone, keyed["doc_id"] == gone["_gone"], "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return _without(docs, quality.resample(docs, read(spark, sf_dir, "labels")).where("not kept"))
+    keyed = _keyed(docs)
+    labels = read(spark, sf_dir, "labels").withColumnRenamed("doc_id", "_given_id")
+    if keyed.schema["doc_id"].dataType == docs.schema["doc_id"].dataType:
+        labels = labels.withColumnRenamed("_given_id", "doc_id")
+    else:
+        labels = keyed.select("doc_id", "_given_id").join(labels, "_given_id").drop("_given_id")
+    return _given(_without(keyed, quality.resample(keyed, labels).where("not kept")), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, keep one."""
-    return _single_rows(_without(docs, exact_dedup.exact_groups(docs).where("not kept")))
+    keyed = _keyed(docs)
+    return _given(_without(keyed, exact_dedup.exact_groups(keyed).where("not kept")), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash_dedup.near_groups(docs)
-    return _single_rows(_without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))))
+    keyed = _keyed(docs)
+    return _given(_without(keyed, simhash_dedup.near_groups(keyed).where("doc_id != component_id")), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("_copies"))
+    keyed = _keyed(docs)
+    copies = mixing.mix(keyed).select(F.col("doc_id").alias("_taken"), F.col("copies").alias("_copies"))
     # One plan at every size: the texts are shuffled to their counts, which have no bound.
-    taken = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["_taken"])).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    taken = keyed.join(copies.hint("merge"), keyed["doc_id"] == copies["_taken"]).where("_copies > 0")
+    return _given(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

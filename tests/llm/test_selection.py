@@ -194,6 +194,21 @@ def test_stages_take_odd_rows(spark, odd_docs, no_docs, odd_folder, name, stage)
         assert len(ids) == len(set(ids)) and len({1, 2} & set(ids)) == 1 and {None, 6, 7, 8} <= set(ids)
 
 
+def test_rows_without_an_id_of_their_own_are_judged_alone(spark, data_root):
+    """Of the rows without a label, half have no id and half share one. No stage may lose the rows that
+    share an id with a dropped one."""
+    folder = f"{data_root}/sf0.01"
+    docs = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").select("doc_id")
+    bare = docs.join(labels, "doc_id", "left_anti").withColumn("doc_id", F.expr("if(doc_id % 2 = 0, null, -1)"))
+    shared = docs.join(labels, "doc_id", "left_semi").unionByName(bare)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        own, found = (stage(spark, d, folder).select("text").collect() for d in (docs, shared))
+        assert len(own) > 600 and abs(len(found) - len(own)) < 0.05 * len(own)
+    copies = corpus_pipeline.drop_exact_copies(spark, shared, folder)
+    assert copies.count() == docs.select(F.coalesce("text", F.lit(""))).distinct().count()
+
+
 def test_pipeline_keeps_good_documents_once(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = read(spark, folder, "documents")
