@@ -13,6 +13,8 @@ from pyspark.sql.utils import AnalysisException
 
 from txnrisk.functions.columns import f1_from_counts
 from txnrisk.operators.landing import json_object
+from txnrisk.plans.evaluation import evaluation_report, registry_metric_rows
+from txnrisk.plans.run_log import RunLog
 from txnrisk.sources.schemas import DATASETS, MODEL_TYPES, RUN_STATUSES, SPLITS
 from txnrisk.sources.tables import output_dir, read_table, table_path
 
@@ -58,6 +60,38 @@ def stale_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing
 
 
+def registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the registry up to date: close runs that can't be alive any more, and add metric rows for runs
+    and splits that have logged scores but none stored. Returns the current metrics of every run and split.
+
+    Both go into the run log; the given tables stay as they are, and a repeated run adds nothing. Stored
+    metrics are never computed anew.
+    """
+    experiments = read_table(spark, data_dir, "experiments")
+    runs = experiments.select("experiment_id", "dataset", "model_type", "status")
+    key, known = ["experiment_id", "split"], F.col("split").isin(*SPLITS)
+    stored = latest_metric_rows(read_table(spark, data_dir, "model_metrics").where(known))
+    missing = (
+        evaluation_report(spark, data_dir).where(known).join(stored.select(*key), key, "left_anti")
+        .join(runs.select("experiment_id"), "experiment_id", "left_semi")
+    )
+    computed = registry_metric_rows(missing)
+    dead = stale_runs(experiments).select("experiment_id")
+    log = RunLog(spark, data_dir)
+    log.add_metrics(computed)
+    log.close(dead, "aborted")
+    counts = ["true_positives", "false_positives", "true_negatives", "false_negatives"]
+    columns = [*key, *METRIC_NAMES, *counts]
+    metrics = stored.select(*columns, F.lit("stored").alias("origin")).unionByName(
+        computed.select(*columns, F.lit("computed").alias("origin"))
+    )
+    return (
+        metrics.join(runs, "experiment_id").join(dead.withColumn("_dead", F.lit(True)), "experiment_id", "left")
+        .withColumn("status", F.when(F.col("_dead"), "aborted").otherwise(F.col("status")))
+        .select(*key, "dataset", "model_type", "status", *METRIC_NAMES, *counts, "origin")
+    )
+
+
 def registry_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violated registry constraint as (table_name, row_id, rule)."""
     e = read_table(spark, data_dir, "experiments")
