@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from txnrisk.operators import metrics as M
 from txnrisk.operators import models as ML
 from txnrisk.operators.deciles import apply_decile_cuts, fit_decile_cuts
 from txnrisk.operators.ensemble import check_weights, clip01
+from txnrisk.operators.learners import BoostedLearner, Detector, load_detector
 from txnrisk.operators.ordering import seeded_rank
 from txnrisk.operators.rules import CARD_RULES, WALLET_RULES, activation_rates, card_rules, wallet_rules
 from txnrisk.plans.cleaning import card_ingest_clean, wallet_ingest_clean
 from txnrisk.plans.evaluation import registry_metric_rows
 from txnrisk.plans.features import card_feature_build, wallet_feature_build
 from txnrisk.sources.schemas import CARD_FEATURES
-from txnrisk.sources.tables import materialize, output_dir, table_path
+from txnrisk.sources.tables import materialize, output_dir, scratch_dir, table_path
 
 SEED = 42
 
@@ -125,19 +127,25 @@ def train_card_forest(spark: SparkSession, data_dir: str, split: DataFrame | Non
     return ML.load(path)[0]
 
 
-def train_wallet_boosted(spark: SparkSession, data_dir: str, split: DataFrame | None = None):
-    path = _model_path(spark, data_dir, "wallet_txns", "boosted_trees")
-    try:
-        return ML.load(path)
-    except AnalysisException:
-        pass
-    split = split if split is not None else wallet_split(spark, data_dir)
-    features = wallet_model_features(split.drop("split").columns)
-    train = split.where(F.col("split") == "train").persist()
-    model = ML.fit_boosted_trees(train, features, "isFraud", seed=SEED)
-    ML.save(model, path, features, SEED, train.count())
-    train.unpersist()
-    return ML.load(path)
+def saved_detector(spark: SparkSession, path: str, fit: Callable[[], Detector]) -> Detector:
+    """The detector recorded under ``path``, fitted and saved first if there is none. Each attempt has a folder of
+    its own, so one that was cut short is never loaded."""
+    def save() -> DataFrame:
+        folder = scratch_dir(spark, "detector")
+        fit().save(folder)
+        return spark.createDataFrame([(folder,)], "folder string")
+
+    return load_detector(spark, materialize(spark, path, save).first()["folder"])
+
+
+def train_wallet_boosted(spark: SparkSession, data_dir: str, split: DataFrame | None = None) -> Detector:
+    """Fit (or reload the saved fit for the same input and seed) the mobile-money boosted trees."""
+    def fit() -> Detector:
+        rows = split if split is not None else wallet_split(spark, data_dir)
+        features = wallet_model_features(rows.drop("split").columns)
+        return BoostedLearner(features, "isFraud", SEED).fit(rows.where(F.col("split") == "train"))
+
+    return saved_detector(spark, _model_path(spark, data_dir, "wallet_txns", "boosted_trees"), fit)
 
 
 RUN_COLUMNS = (
@@ -192,8 +200,7 @@ def boosted_trees_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     val and test rows. Scores, evaluation rows and registry rows of all three splits are
     written beside the saved model."""
     split = wallet_split(spark, data_dir)
-    model, _ = train_wallet_boosted(spark, data_dir, split)
-    scored = ML.score(model, split).select(
+    scored = train_wallet_boosted(spark, data_dir, split).transform(split).select(
         "split", F.col("isFraud").alias("label"), "score", F.col("prediction").cast("int")
     )
     params = {"n_estimators": 300, "max_depth": 8, "learning_rate": 0.1, "scale_pos_weight": "auto"}
@@ -220,10 +227,11 @@ def isolation_forest_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    rf = train_card_forest(spark, data_dir)
-    gbt, meta = train_wallet_boosted(spark, data_dir)
-    return ML.importances(rf, CARD_MODEL_FEATURES, "random_forest", spark).unionByName(
-        ML.importances(gbt, meta["features"], "boosted_trees", spark)
+    """Ranked importances of the card forest and the mobile-money boosted trees."""
+    forest = ML.importances(train_card_forest(spark, data_dir), CARD_MODEL_FEATURES)
+    boosted = train_wallet_boosted(spark, data_dir)
+    return ML.ranked_importances(spark, "random_forest", forest).unionByName(
+        ML.ranked_importances(spark, "boosted_trees", boosted.trees.importances(boosted.features))
     )
 
 
