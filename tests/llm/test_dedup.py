@@ -113,3 +113,14 @@ def test_running_total_over_ties(spark):
     frame = spark.createDataFrame([(i % 3, i, i * 2) for i in range(500)], "a int, b int, n long").repartition(7)
     rows = running_total(frame, [F.col("a"), F.col("b")], "n", "total").orderBy("a", "b").collect()
     assert [r.total for r in rows] == np.cumsum([r.n for r in rows]).tolist()
+
+
+def test_embeddings_of_two_lengths_link_among_themselves(spark):
+    draw = np.random.default_rng(5)
+    short, long = draw.normal(size=8), draw.normal(size=20)
+    rows = [(1, short), (2, short * 3), (3, short + 0.01), (4, long), (5, long), (6, long - 0.01), (7, draw.normal(size=5)), (8, -short)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    frame = frame.withColumns({name: F.lit("x") for name in ("id", "links", "width", "copies")})
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_groups(frame).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4), 7: (0, 7), 8: (0, 8)}
+    assert similar_groups(frame.where("false")).count() == 0

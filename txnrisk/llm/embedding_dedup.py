@@ -11,13 +11,17 @@ table where it meets. A bucket above ``BLOCK_ROWS`` is dealt into blocks, and ev
 meet on their own, so no comparison holds more than two blocks. What a bucket returns is a count and
 a group for each vector, never pairs.
 
-Rules for odd rows: vectors that are null, zero, of another length than the rest, or hold null or
-non-finite components link with nothing; repeated rows are links of each other.
+Vectors of different lengths, as from two models, are hashed and compared apart from each other.
+
+Rules for odd rows: vectors that are null, zero, or hold null or non-finite components link with nothing;
+repeated rows are links of each other; columns other than ``vec_id`` and ``embedding`` are ignored, whatever
+their names. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -127,24 +131,21 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _classes(vectors: DataFrame) -> DataFrame:
-    """(embedding, id, copies) of the distinct vectors that can be compared."""
+    """(embedding, width, id, copies) of the distinct vectors that can be compared."""
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
     usable = vectors.where(
         F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
     ).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.size("embedding").alias("width"))
-    usual = usable.groupBy("width").count().orderBy(F.desc("count"), "width").first()
-    width = usual["width"] if usual else 0
     return store(
-        usable.where(F.col("width") == width)
-        .groupBy("embedding").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies"))
+        usable.groupBy("embedding", "width").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies"))
     )
 
 
-def similar_groups(vectors: DataFrame) -> DataFrame:
-    """One row per vector: vec_id, n_links, component_id, kept."""
-    classes = _classes(vectors)
+def _class_links(classes: DataFrame) -> DataFrame:
+    """For classes of one length: (id, links, first) for each bucket in which a class has links, where ``first`` is
+    the smallest class that it reaches there."""
     hashed = store(classes.where("id is not null").select("id", "copies", "embedding").mapInArrow(_hash, HASHED))
     members = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
     large = store(members.groupBy("table", "bucket").count().where(F.col("count") > BLOCK_ROWS))
@@ -157,10 +158,19 @@ def similar_groups(vectors: DataFrame) -> DataFrame:
                 F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     place = ["table", "bucket", "low", "high"]
-    links = store(
+    return store(
         blocks.repartition(*place).sortWithinPartitions(*place, "id")
         .mapInArrow(_links, "id long, links long, first long")
     )
+
+
+def similar_groups(vectors: DataFrame) -> DataFrame:
+    """One row per vector: vec_id, n_links, component_id, kept."""
+    classes = _classes(vectors)
+    # As many lengths as there are models; a vector alone with its length has nothing to meet.
+    widths = [w["width"] for w in classes.groupBy("width").count().where("count > 1").orderBy("width").collect()]
+    nothing = classes.select("id", F.col("copies").alias("links"), F.col("id").alias("first")).where("false")
+    links = reduce(DataFrame.unionByName, [_class_links(classes.where(F.col("width") == w)) for w in widths] or [nothing])
     groups = components(links.select(F.col("id").alias("a"), F.col("first").alias("b")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = (
