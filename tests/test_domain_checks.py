@@ -1,18 +1,21 @@
 """Strict notation, domain quarantine, and features that must not depend on rounding or labels."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators.cleaning import wallet_quarantine
 from txnrisk.operators.history import add_account_history
 from txnrisk.operators.landing import json_object
+from txnrisk.plans.cleaning import ValidationFailed, card_ingest_clean
 from txnrisk.plans.detectors import feature_split
-from txnrisk.sources.schemas import WALLET_SCHEMA
+from txnrisk.sources.schemas import CARD_SCHEMA, WALLET_SCHEMA
+from txnrisk.sources.tables import output_dir, table_path
 
 
 def test_json_object_is_strict(spark):
     # Made-up texts, most of them broken on purpose.
     good = ['{"a":1}', "{}", ' {"a":"]"} ', '{"a":{"b":[1]}}']
-    bad = ['{"a":1} x', "{'a':1}", "[1]", '{"a":1', "null", '{"a":1},{"b":2}', "", None]
+    bad = ['{"a":1} x', "{'a':1}", "[1]", '{"a":1', "null", '{"a":1},{"b":2}', "", None, '{"a":1} ]}', '{"a":1}],[{"b":2}', '{"a":1},"b":{"c":2}']
     found = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", json_object(F.col("t")).alias("ok"))
     assert {r.t for r in found.where("ok").collect()} == set(good)
 
@@ -26,6 +29,16 @@ def test_quarantine_tests_every_row(spark):
     assert {r.reason: r["count"] for r in found} == {"non_binary_flag": 2, "unknown_type": 3}
 
 
+def test_bad_card_labels_stop_the_job_or_are_set_aside(spark, tmp_path):
+    rows = [tuple([float(i)] * 30 + [label]) for i, label in enumerate((0, 1, 2, None), 1)]
+    spark.createDataFrame(rows, CARD_SCHEMA).write.parquet(f"{tmp_path}/card_txns.parquet")
+    with pytest.raises(ValidationFailed, match="class_binary: 2"):
+        card_ingest_clean(spark, str(tmp_path), quarantine=False)
+    assert sorted(r.Time for r in card_ingest_clean(spark, str(tmp_path)).collect()) == [1.0, 2.0]
+    aside = spark.read.parquet(f"{output_dir(spark, 'card_clean', table_path(str(tmp_path), 'card_txns'))}/quarantine")
+    assert sorted((r.Time, r.reason) for r in aside.collect()) == [(3.0, "non_binary_label"), (4.0, "non_binary_label")]
+
+
 def test_equal_amounts_have_no_spread(spark):
     rows = [("C1", step, 0.1) for step in range(1, 5)] + [("C1", 5, 500.0), ("C1", 6, 1.0)]
     found = {r.step: r for r in add_account_history(

@@ -57,3 +57,17 @@ def test_stream_and_batch_keep_one_table(spark, tmp_path):
     assert values(raw_transactions_upsert(later, str(tmp_path))) == values(L.upsert(rows))
     commits = later.read.parquet(f"{clean_table_place(later, str(tmp_path))}/commits")
     assert commits.agg(F.max("v")).first()[0] == 2
+
+
+def test_replaced_landing_table_is_built_anew(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OUTPUT_SETTING, f"{tmp_path}/out")
+    landing, rows = f"{tmp_path}/raw_transactions.parquet", raw(session, ROWS)
+    rows.write.parquet(landing)
+    assert values(raw_transactions_upsert(session, str(tmp_path))) == values(L.upsert(rows))
+    # Some rows are gone and the others corrected, under the ids they had.
+    fixed = rows.where("id != 3").withColumn("amount", (F.col("amount") + 1).cast("decimal(15,2)"))
+    fixed.write.mode("overwrite").parquet(landing)
+    fixed = session.read.schema(rows.schema).parquet(landing)
+    for job in (raw_transactions_upsert, stream_raw_ingest):
+        assert values(job(session, str(tmp_path))) == values(L.upsert(fixed))

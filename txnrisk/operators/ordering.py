@@ -41,6 +41,13 @@ MAX_PREFIX_HEX = 8
 MAX_SPLITS = 1 << 16
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` from a table of its own, so that several uses don't compute it again."""
+    path = scratch_dir(df.sparkSession, "buckets")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of a large table with a per-group table on ``keys`` (null-safe equality).
 
@@ -49,10 +56,7 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFra
     stays unambiguous.
     """
     keys = list(keys)
-    renamed = small.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in small.columns if c not in keys])
-    path = scratch_dir(big.sparkSession, "buckets")
-    renamed.write.parquet(path)
-    renamed = big.sparkSession.read.schema(renamed.schema).parquet(path)
+    renamed = written(small.select(*[F.col(k).alias(f"_j_{k}") for k in keys], *[c for c in small.columns if c not in keys]))
     cond = [F.col(k).eqNullSafe(F.col(f"_j_{k}")) for k in keys]
     return big.join(renamed, cond, "inner").drop(*[f"_j_{k}" for k in keys])
 
@@ -157,6 +161,8 @@ def running_totals(
         )
     group_cols = list(group_cols)
 
+    # Counts, split points, bucket totals and the result all read the distinct values.
+    df = written(df)
     biggest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
     if biggest > BUCKET_ROWS * buckets:
         buckets = min(MAX_SPLITS, 1 << (-(-biggest // BUCKET_ROWS) - 1).bit_length())

@@ -72,15 +72,20 @@ def _ingest(spark: SparkSession, source: DataFrame, spec: CleaningSpec, out: str
     return spark.read.parquet(f"{out}/clean")
 
 
-def card_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card ingest job: fixed-schema read, validation (stops on failure), cleaning in order,
-    clean table and audit row written (reruns overwrite)."""
+def card_ingest_clean(spark: SparkSession, data_dir: str, quarantine: bool = True) -> DataFrame:
+    """Card ingest job: fixed-schema read, validation, cleaning in order, clean table and audit row
+    written (reruns overwrite).
+
+    A failed check stops the job. With ``quarantine``, rows with a bad label don't: they are written to a table
+    beside the clean one, with the reason."""
     path = table_path(data_dir, "card_txns")
     src = card_source(spark, data_dir)
     checks = validate_card_source(src, stored_columns(spark, path))
-    # value problems in Class are what the cleaning removes; only structure stops the job
-    _fail_on(checks, allowed={"class_binary"})
-    return _ingest(spark, src, CARD_SPEC, output_dir(spark, "card_clean", path))
+    _fail_on(checks, allowed={"class_binary"} if quarantine else frozenset())
+    out = output_dir(spark, "card_clean", path)
+    bad_label = ~F.coalesce(F.col("Class").isin(0, 1), F.lit(False))
+    materialize(spark, f"{out}/quarantine", lambda: src.where(bad_label).withColumn("reason", F.lit("non_binary_label")))
+    return _ingest(spark, src, CARD_SPEC, out)
 
 
 def wallet_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,26 @@ def merge_landing(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
 
 
 def clean_table_place(spark: SparkSession, data_dir: str) -> str:
-    """Where the clean table of a landing table is kept, for batch runs and streams alike."""
-    return standing_dir(spark, "landing_clean", table_path(data_dir, "raw_transactions"))
+    """Where the clean table of a landing table is kept, for batch runs and streams alike.
+
+    Files may be added to the landing table. Once a file that was there before has changed or gone, what was
+    merged from it no longer holds, and the clean table starts anew in another place."""
+    source = table_path(data_dir, "raw_transactions")
+    base = standing_dir(spark, "landing_clean", source)
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    try:
+        seen = spark.read.parquet(f"{base}/files")
+        age = seen.agg(F.max("age")).first()[0]
+        seen = seen.where(F.col("age") == age).drop("age")
+        if not seen.join(files, files.columns, "left_anti").isEmpty():
+            age, new = age + 1, files
+        else:
+            new = files.join(seen, files.columns, "left_anti")
+    except AnalysisException:  # first run
+        age, new = 0, files
+    if not new.isEmpty():
+        new.withColumn("age", F.lit(age)).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/{age}"
 
 
 def raw_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

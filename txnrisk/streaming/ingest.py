@@ -91,7 +91,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine. The merge knows the rows it holds, so a batch that is replayed after a stop adds
     nothing, and the stream itself needs no state. Returns the clean table."""
     table = clean_table_place(spark, data_dir)
-    _, checkpoint = _place(spark, "stream_landing_clean", data_dir, "raw_transactions")
+    checkpoint = f"{table}/stream"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_landing(batch.sparkSession, batch, table)
