@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,16 +44,6 @@ def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def not_nan(c: str | Column) -> Column:
-    """The value, with NaN turned into null so aggregates skip it."""
-    c = col(c)
-    return F.when(~F.isnan(c), c)
-
-
-def nan_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(float("nan")))
-
-
 def f1_from_counts(tp: Column, fp: Column, fn: Column) -> tuple[Column, Column, Column]:
     """Precision, recall and F1 from confusion counts, each 0 when undefined."""
     precision = ratio(tp.cast("double"), (tp + fp).cast("double"))
@@ -71,3 +61,13 @@ def stack(columns: list[str], name_col: str, value_col: str, value_type: str = "
     """Wide-to-long expression: one (name, value) row per listed column."""
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS {value_type})" for c in columns)
     return F.expr(f"stack({len(columns)}, {pairs}) AS ({name_col}, {value_col})")
+
+
+def column_moments(df: DataFrame, columns: Iterable[str], aggregates: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """One row per column (column_name) with the named aggregates of its values, all from one pass."""
+    columns = list(columns)
+    one = df.agg(*[
+        F.struct(F.lit(c).alias("column_name"), *[f(F.col(c).cast("double")).alias(name) for name, f in aggregates.items()]).alias(f"c{i}")
+        for i, c in enumerate(columns)
+    ])
+    return one.select(F.explode(F.array(*[f"c{i}" for i in range(len(columns))])).alias("c")).select("c.*")

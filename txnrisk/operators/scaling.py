@@ -13,23 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import stack
-from txnrisk.operators.ordering import exact_quantiles
+from txnrisk.functions.columns import column_moments
+from txnrisk.operators.selection import column_quantiles
 
-SCALER_PARAMS = "column_name string, mean double, std double, min double, max double, median double, q1 double, q3 double, iqr double"
 SCALERS = ("standard", "minmax", "robust")
 
 
 def fit_scalers(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with the parameters of all three scalers."""
-    long = train.select(stack(list(columns), "column_name", "value"))
-    moments = long.groupBy("column_name").agg(
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    q = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    moments = column_moments(train, columns, {"mean": F.avg, "std": F.stddev_pop, "min": F.min, "max": F.max})
+    q = column_quantiles(train, columns, [0.25, 0.5, 0.75])
     qw = q.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
@@ -40,14 +33,6 @@ def fit_scalers(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def save_scalers(params: DataFrame, path: str) -> None:
-    params.write.mode("overwrite").parquet(path)
-
-
-def load_scalers(spark, path: str) -> DataFrame:
-    return spark.read.schema(SCALER_PARAMS).parquet(path)
-
-
 def apply_scalers(df: DataFrame, params: DataFrame, columns: Sequence[str], scalers: Sequence[str] = SCALERS) -> DataFrame:
     """Add ``<c>_<scaler>`` columns using fitted parameters (a few numbers per column,
     collected once and inlined as literals)."""

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import features as FX
-from txnrisk.functions.columns import count_if, is_missing, ratio, stack
+from txnrisk.functions.columns import column_moments, count_if, is_missing, ratio, stack
 from txnrisk.operators.ordering import exact_quantiles
+from txnrisk.operators.selection import column_quantiles
 from txnrisk.plans.cleaning import CARD_CLEAN_SQL, card_ingest_clean, wallet_ingest_clean
 from txnrisk.sources.schemas import CARD_COLUMNS, CARD_FEATURES
 from txnrisk.sources.tables import read_table
@@ -76,7 +77,18 @@ def describe(df: DataFrame, columns: list[str], group_cols: list[str] = ()) -> D
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe(card_ingest_clean(spark, data_dir), CARD_COLUMNS)
+    """``describe`` for every column of the clean card table, without a row for each value."""
+    clean = card_ingest_clean(spark, data_dir)
+    moments = column_moments(clean, CARD_COLUMNS, {
+        "count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max,
+    })
+    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    quartiles = column_quantiles(clean, CARD_COLUMNS, list(shares.values())).groupBy("column_name").agg(*[
+        F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for name, p in shares.items()
+    ])
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *shares, "max"
+    )
 
 
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
