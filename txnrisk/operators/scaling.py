@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import column_moments
+from txnrisk.functions.columns import stack
 from txnrisk.operators.selection import column_quantiles
 
 SCALERS = ("standard", "minmax", "robust")
@@ -21,7 +21,9 @@ SCALERS = ("standard", "minmax", "robust")
 
 def fit_scalers(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with the parameters of all three scalers."""
-    moments = column_moments(train, columns, {"mean": F.avg, "std": F.stddev_pop, "min": F.min, "max": F.max})
+    moments = train.select(stack(list(columns), "column_name", "value")).groupBy("column_name").agg(
+        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
     q = column_quantiles(train, columns, [0.25, 0.5, 0.75])
     qw = q.groupBy("column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),

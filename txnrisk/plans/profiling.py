@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import features as FX
-from txnrisk.functions.columns import column_moments, count_if, is_missing, ratio, stack
+from txnrisk.functions.columns import count_if, is_missing, ratio, stack
 from txnrisk.operators.ordering import exact_quantiles
 from txnrisk.operators.selection import column_quantiles
 from txnrisk.plans.cleaning import CARD_CLEAN_SQL, card_ingest_clean, wallet_ingest_clean
@@ -55,44 +55,34 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def describe(df: DataFrame, columns: list[str], group_cols: list[str] = ()) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles (linear interpolation) and max per column
-    (and group): one pass for the moments, one ordered pass for the quartiles."""
-    group_cols = list(group_cols)
-    long = df.select(*group_cols, stack(columns, "column_name", "value"))
-    keys = [*group_cols, "column_name"]
-    moments = long.groupBy(*keys).agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
+def moments(df: DataFrame, columns: list[str], group_cols: list[str] = ()) -> DataFrame:
+    """count, mean, sample std, min and max per column (and group), added up before any shuffle."""
+    return df.select(*group_cols, stack(columns, "column_name", "value")).groupBy(*group_cols, "column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
     )
-    q = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75]).groupBy(*keys).agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("p25"),
-        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("p50"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("p75"),
-    )
-    return moments.join(q, keys, "left").select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+def with_quartiles(summary: DataFrame, quartiles: DataFrame, keys: list[str]) -> DataFrame:
+    """``summary`` with the exact quartiles (keys, p, value) as columns."""
+    wide = quartiles.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))
+    ])
+    return summary.join(wide, keys, "left").select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``describe`` for every column of the clean card table, without a row for each value."""
+    """Summary of every column of the clean card table."""
     clean = card_ingest_clean(spark, data_dir)
-    moments = column_moments(clean, CARD_COLUMNS, {
-        "count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max,
-    })
-    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    quartiles = column_quantiles(clean, CARD_COLUMNS, list(shares.values())).groupBy("column_name").agg(*[
-        F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for name, p in shares.items()
-    ])
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", *shares, "max"
-    )
+    quartiles = column_quantiles(clean, CARD_COLUMNS, [0.25, 0.5, 0.75])
+    return with_quartiles(moments(clean, CARD_COLUMNS), quartiles, ["column_name"])
 
 
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe(card_ingest_clean(spark, data_dir), ["Amount", "Time"], ["Class"])
+    """Summary of Amount and Time for fraud and legitimate rows."""
+    clean, columns, keys = card_ingest_clean(spark, data_dir), ["Amount", "Time"], ["Class", "column_name"]
+    values = clean.select("Class", stack(columns, "column_name", "value"))
+    return with_quartiles(moments(clean, columns, ["Class"]), exact_quantiles(values, keys, "value", [0.25, 0.5, 0.75]), keys)
 
 
 def _rate_by(df: DataFrame, keys, label: str) -> DataFrame:
