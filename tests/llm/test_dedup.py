@@ -30,6 +30,27 @@ def test_exact_groups_of_odd_rows(odd_docs, no_docs):
     assert exact_dedup.exact_groups(no_docs).count() == 0
 
 
+def test_one_row_of_each_text_stays(spark):
+    """Against brute force, with repeated ids, null ids and whole rows that repeat."""
+    draw = random.Random(4)
+    rows = [(draw.choice([None, *range(40)]), draw.choice(["", None, *"abcdefgh", *map(str, range(60))])) for _ in range(300)]
+    found = exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)).collect()
+    groups = {}
+    for doc_id, text in rows:
+        groups.setdefault(hashlib.sha256((text or "").encode()).hexdigest(), []).append(doc_id)
+    assert len(found) == len(rows)
+    for digest, ids in groups.items():
+        own = [r for r in found if r.text_sha256 == digest]
+        largest = max((i for i in ids if i is not None), default=None)
+        assert sorted(str(r.doc_id) for r in own) == sorted(map(str, ids))
+        assert {(r.keep_id, r.group_size) for r in own} == {(largest, len(ids))}
+        assert [r.doc_id for r in own if r.kept] == [largest]
+
+
+def test_quotients_follow_the_number_of_rows():
+    assert exact_dedup.quotient_bits(0) == 6 and exact_dedup.quotient_bits(10**10) == 20
+
+
 def test_repeated_fingerprints_equal_counts(spark):
     draw = random.Random(1)
     prints = [draw.choice((draw.getrandbits(64) - 2**63, 5, -5, 0)) for _ in range(3000)]
