@@ -43,6 +43,27 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert counts.get((0, True), 0) <= 0.03 * counts[0, False]
 
 
+def test_quality_of_short_texts(spark, data_root):
+    """Texts cut to ten words: most junk is still told apart, and good texts stay."""
+    docs, labels = (read(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    ratios = quality.log_ratios(docs, labels.where("doc_id % 2 = 0"))
+    short = docs.withColumn("text", F.array_join(F.slice(F.split(F.trim("text"), r"\s+"), 1, 10), " "))
+    found = quality.importance(short, ratios).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    good, junk = (
+        [r.importance >= -quality.DOUBT for r in found.where(F.col("quality") == value).collect()] for value in (1, 0)
+    )
+    assert sum(good) >= 0.99 * len(good) and sum(junk) <= 0.2 * len(junk)
+
+
+def test_quality_sample_follows_the_importances(spark):
+    """With no limit near, noise decides by the importances: other seeds draw other samples."""
+    docs = spark.createDataFrame([(i, f"good words {i % 7}" if i % 2 else f"odd {i % 5} things") for i in range(400)],
+                                 "doc_id long, text string")
+    labels = docs.where("doc_id % 4 = 1").select("doc_id", F.lit(1).alias("quality"))
+    draws = [{r.doc_id for r in quality.resample(docs, labels, 50.0, seed).where("not kept").collect()} for seed in (1, 1, 2)]
+    assert draws[0] == draws[1] != draws[2] and len(draws[0]) == len(draws[2]) > 0
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs, odd_labels):
     assert quality.resample(odd_docs, odd_labels).count() == 10
     assert quality.resample(no_docs, odd_labels).count() == 0

@@ -1,23 +1,27 @@
 """Choosing documents that resemble good ones by importance resampling.
 
 Two generative models of hashed n-grams are counted: one over labelled good documents (the target),
-one over all documents (the raw text). A document's importance is the log of the ratio of its
-probabilities under the two. A sample without replacement in proportion to the importances is the
-top k by log importance plus Gumbel noise. ``k`` is the number of documents that aren't clearly less
-probable under the target than under the raw text (``DOUBT``). A low temperature keeps the sample close to the ranking, so that
-clear cases aren't lost to chance.
+one over all documents (the raw text). A document's n-grams have a mean log ratio
+of their probabilities under the two. Its importance says how far that mean lies from what the target
+model expects, in units of the deviation that a text of its length shows by chance; so a few odd words
+weigh little and a long text of them weighs much. A sample without replacement in proportion to the
+exponentials of the importances is the top k by importance plus Gumbel noise. ``k`` is the number of
+documents whose importance isn't clearly below the expected one (``DOUBT``): clear cases stay or go
+whatever the noise, and chance decides between those near the limit.
 
 N-grams are words and pairs of words, and pairs of word shapes (case and punctuation, or "the same
 word again"), which also tell unseen words apart.
 
-Rules for odd rows: a text without words has a ratio of zero and counts as probable under both; the
-same holds for all documents if none is labelled good; repeated rows have the same ratio.
+Rules for odd rows: a text without words (null, empty or blank) has an importance of zero and counts as
+expected; the same holds for all documents if none is labelled good; very long texts are counted whole;
+repeated rows have the same importance; an empty table gives no rows; other columns are ignored.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,9 +35,12 @@ from txnrisk.llm.frames import read, running_total, store
 BUCKETS = 1 << 13
 #: Labelled good documents that the target model is counted on, at most.
 TARGET_DOCUMENTS = 20_000
-TEMPERATURE = 0.01
-#: Log ratio below zero that chance alone can give a short or unusual good text; junk lies far below.
-DOUBT = 8.0
+#: Factor of the noise; at 1 the sample follows the importances exactly.
+TEMPERATURE = 1.0
+#: Importance below zero that a good text may have; junk of more than a few words lies far below.
+DOUBT = 5.0
+#: Deviation of the mean log ratio between good texts of any length, since they differ in subject.
+SUBJECT_DEVIATION = 0.02
 SEED = 5
 
 
@@ -74,8 +81,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (buckets, *counts)], ["bucket", "raw", "target"])
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> np.ndarray:
-    """Per bucket, the log of target over raw probability, each smoothed by one count a bucket."""
+class Ratios(NamedTuple):
+    """Per bucket, the log of target over raw probability; their mean and variance in target texts."""
+
+    values: np.ndarray
+    mean: float
+    variance: float
+
+
+def log_ratios(docs: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> Ratios:
+    """Count both models over all documents, each smoothed by one count a bucket."""
     good = (
         labels.where("quality = 1").select("doc_id").distinct()
         .orderBy(F.xxhash64("doc_id", F.lit(SEED)), "doc_id").limit(target_documents)
@@ -89,38 +104,46 @@ def log_ratios(docs: DataFrame, labels: DataFrame, target_documents: int = TARGE
     counts = np.zeros((2, 2 * BUCKETS))
     counts[:, counted["bucket"]] = counted[["raw", "target"]].T
     if not counts[1].any():
-        return np.zeros(2 * BUCKETS)
+        return Ratios(np.zeros(2 * BUCKETS), 0.0, 0.0)
     smooth = counts.reshape(2, 2, BUCKETS) + 1
     raw, target = np.log(smooth / smooth.sum(2, keepdims=True)).reshape(2, -1)
-    return target - raw
+    values = target - raw
+    mean = np.average(values, weights=counts[1])
+    return Ratios(values, float(mean), float(np.average((values - mean) ** 2, weights=counts[1])))
 
 
-def importance(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """(doc_id, log_ratio) of every document."""
+def importance(docs: DataFrame, ratios: Ratios) -> DataFrame:
+    """(doc_id, log_ratio, importance) of every document; the log ratio is that of the whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch):
                 buckets, owner = ngrams([t or "" for t in part.column(1).to_pylist()])
-                total = np.bincount(owner, shared.value[buckets], len(part))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(total.astype(float))], ["doc_id", "log_ratio"])
+                values, mean, variance = shared.value
+                total = np.bincount(owner, values[buckets], len(part)).astype(float)
+                size = np.bincount(owner, minlength=len(part))
+                some = np.maximum(size, 1)
+                weight = np.where(size, total / some - mean, 0) / np.sqrt(variance / some + SUBJECT_DEVIATION**2)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(total), pa.array(weight)], ["doc_id", "log_ratio", "importance"]
+                )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, log_ratio double")
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, log_ratio double, importance double")
 
 
 def resample(docs: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE, seed: int = SEED) -> DataFrame:
-    """One row per document: doc_id, log_ratio, kept."""
+    """One row per document: doc_id, log_ratio, importance, kept."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = store(
         importance(docs, log_ratios(docs, labels))
-        .withColumn("key", F.col("log_ratio") / temperature - F.log(-F.log(uniform)))
+        .withColumn("key", F.col("importance") / temperature - F.log(-F.log(uniform)))
     )
-    size = scored.where(F.col("log_ratio") >= -DOUBT).count()
+    size = scored.where(F.col("importance") >= -DOUBT).count()
     rows = scored.withColumn("row", F.monotonically_increasing_id()).withColumn("one", F.lit(1))
     ranked = running_total(rows, [F.desc("key"), F.col("doc_id"), F.col("row")], "one", "rank")
-    return ranked.select("doc_id", "log_ratio", (F.col("rank") <= size).alias("kept"))
+    return ranked.select("doc_id", "log_ratio", "importance", (F.col("rank") <= size).alias("kept"))
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
