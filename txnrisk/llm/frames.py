@@ -67,7 +67,7 @@ def components(links: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
 
     def state(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+        return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     pairs = store(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
