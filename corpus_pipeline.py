@@ -1,8 +1,9 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage reads what the one before wrote, so a lost executor or a stopped run repeats one stage at
-most. All stages but the last return the columns they were given. Each row is judged
-by itself, also if its ``doc_id`` is null or occurs again.
+most. All stages but the last return the columns they were given, whatever their names. Each row is
+judged by itself, also if its ``doc_id`` is null or occurs again. A null text counts as empty. An empty
+table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -17,36 +18,36 @@ from txnrisk.llm.frames import read, store
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``doc_id`` for each row alone, and the given one as ``_given_id``.
+    """What the stages work on: a ``doc_id`` for each row alone, text, source, and all columns but the text
+    as ``given``, where their names can't clash with any that an operator adds.
 
     Ids that are all there and all different stay as they are. Otherwise each becomes a struct of the id,
     a hash of the text and a row number, written so that it stays the same."""
-    given = docs.withColumn("_given_id", F.col("doc_id"))
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("given")
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        return given
+        return docs.select("doc_id", "text", "source", given)
     row = F.struct("doc_id", F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("row"))
-    return store(given.withColumn("doc_id", row))
+    return store(docs.select(row.alias("doc_id"), "text", "source", given))
 
 
 def _given(keyed: DataFrame, docs: DataFrame) -> DataFrame:
     """Undo ``_keyed``: the columns of ``docs``."""
-    return keyed.withColumn("doc_id", F.col("_given_id")).select(*docs.columns)
+    return keyed.select(*[F.col("text") if c == "text" else F.col("given")[c].alias(c) for c in docs.columns])
 
 
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """``keyed`` but for the rows in ``dropped`` (doc_id)."""
-    gone = store(dropped.select(F.col("doc_id").alias("_gone")))
-    return keyed.join(gone, keyed["doc_id"] == gone["_gone"], "left_anti")
+    gone = store(dropped.select(F.col("doc_id").alias("gone")))
+    return keyed.join(gone, keyed["doc_id"] == gone["gone"], "left_anti")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     keyed = _keyed(docs)
-    labels = read(spark, sf_dir, "labels").withColumnRenamed("doc_id", "_given_id")
-    if keyed.schema["doc_id"].dataType == docs.schema["doc_id"].dataType:
-        labels = labels.withColumnRenamed("_given_id", "doc_id")
-    else:
-        labels = keyed.select("doc_id", "_given_id").join(labels, "_given_id").drop("_given_id")
+    labels = read(spark, sf_dir, "labels")
+    if keyed.schema["doc_id"].dataType != docs.schema["doc_id"].dataType:
+        ids = keyed.select("doc_id", F.col("given.doc_id").alias("labelled"))
+        labels = ids.join(labels.withColumnRenamed("doc_id", "labelled"), "labelled")
     return _given(_without(keyed, quality.resample(keyed, labels).where("not kept")), docs)
 
 
@@ -65,10 +66,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     keyed = _keyed(docs)
-    copies = mixing.mix(keyed).select(F.col("doc_id").alias("_taken"), F.col("copies").alias("_copies"))
+    copies = mixing.mix(keyed).select(F.col("doc_id").alias("taken_id"), "copies")
     # One plan at every size: the texts are shuffled to their counts, which have no bound.
-    taken = keyed.join(copies.hint("merge"), keyed["doc_id"] == copies["_taken"]).where("_copies > 0")
-    return _given(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))), docs)
+    taken = keyed.join(copies.hint("merge"), keyed["doc_id"] == copies["taken_id"]).where("copies > 0")
+    return _given(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

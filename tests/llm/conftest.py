@@ -16,6 +16,7 @@ def odd_docs(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     return docs.select("*", *(F.lit("x").alias(c) for c in (
         "print", "size", "row", "key", "ids", "copies", "kept", "count", "_range", "quality", "toxic", "component",
+        "given", "gone", "taken_id", "copy", "importance", "a.b",
     )))
 
 
