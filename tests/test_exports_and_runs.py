@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.plans import detector_runs, registry
 from txnrisk.plans.run_log import RunLog
-from txnrisk.sources.exports import load_exports, quarantined, read_export
+from txnrisk.sources.exports import load_exports, quarantined, read_export, to_landing
 from txnrisk.sources.schemas import WALLET_COLUMNS
 from txnrisk.sources.tables import SchemaMismatch
 
@@ -42,6 +42,11 @@ def test_export_loads_once_with_its_texts_unchanged(spark, tmp_path):
     assert load_exports(spark, more, table).count() == 6
 
 
+def test_only_rejected_rows_carry_their_record(spark, tmp_path):
+    rows = to_landing(read_export(spark, export(tmp_path / "a.csv", GOOD + BAD), "paysim"), "paysim").collect()
+    assert len(rows) == 7 and all((r.reason is None) == (r.record is None) for r in rows)
+
+
 def test_export_columns_may_be_moved_but_not_changed(spark, tmp_path):
     moved = export(tmp_path / "moved.csv", ["0,C1,1"], "isFraud,nameOrig,step")
     with pytest.raises(SchemaMismatch, match="amount"):

@@ -68,7 +68,7 @@ def _landing_fields(source: str) -> dict[str, Column]:
 
 
 def to_landing(rows: DataFrame, source: str) -> DataFrame:
-    """Export rows in the landing table's columns, with ``reason`` where a row can't be taken."""
+    """Export rows in the landing table's columns. Rows that can't be taken have a ``reason`` and their ``record``."""
     record = F.to_json(F.struct(*EXPORT_SCHEMAS[source].names, UNREADABLE))
     reason = (
         F.when(F.col(UNREADABLE).isNotNull(), "unreadable").when(F.col("amount").isNull(), "bad_amount")
@@ -77,7 +77,8 @@ def to_landing(rows: DataFrame, source: str) -> DataFrame:
     fields = _landing_fields(source)
     given = rows.select(record.alias("record"), UNREADABLE, *(column.alias(name) for name, column in fields.items()))
     return given.select(
-        F.lit(source).alias("source"), F.sha2("record", 256).alias("external_id"), *fields, reason.alias("reason"), "record"
+        F.lit(source).alias("source"), F.sha2("record", 256).alias("external_id"), *fields, reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("record")).alias("record"),
     )
 
 
@@ -96,11 +97,12 @@ def load_exports(spark: SparkSession, exports: Mapping[str, str], table: str) ->
     for source, path in exports.items():
         given = to_landing(read_export(spark, path, source), source)
         held = _read(spark, f"{table}/rows", RAW_SCHEMA)
+        good, bad = given.where(F.col("reason").isNull()).drop("reason", "record"), given.where(F.col("reason").isNotNull())
         # Equal rows fall together before they are shuffled, however often one occurs.
-        fields = [c for c in given.columns if c != "external_id"]
-        counted = given.groupBy("external_id").agg(F.first(F.struct(*fields)).alias("row"), F.count("*").alias("given"))
+        fields = [c for c in good.columns if c != "external_id"]
+        counted = good.groupBy("external_id").agg(F.first(F.struct(*fields)).alias("row"), F.count("*").alias("given"))
         known = held.where(F.col("source") == source).groupBy("external_id").agg(F.count("*").alias("held"))
-        taken = counted.where(F.col("row.reason").isNull()).join(known, "external_id", "left")
+        taken = counted.join(known, "external_id", "left")
         more = F.col("given") - F.coalesce("held", F.lit(0))
         new = taken.where(more > 0).select("external_id", "row.*", F.explode(F.sequence(F.lit(1).cast("long"), more)).alias("copy"))
         next_id = (held.agg(F.max("id")).first()[0] or 0) + 1
@@ -108,8 +110,10 @@ def load_exports(spark: SparkSession, exports: Mapping[str, str], table: str) ->
         new.select(*RAW_SCHEMA.names).write.parquet(f"{table}/rows/{uuid.uuid4().hex}")
 
         rejected = _read(spark, f"{table}/quarantine", REJECTED_SCHEMA).select("external_id")
-        bad = counted.where(F.col("row.reason").isNotNull()).join(rejected, "external_id", "left_anti")
-        bad.select("row.source", "external_id", "row.reason", "row.record").write.parquet(f"{table}/quarantine/{uuid.uuid4().hex}")
+        bad = bad.select("source", "external_id", "reason", "record").dropDuplicates(["external_id"])
+        bad.join(rejected, "external_id", "left_anti").select("source", "external_id", "reason", "record").write.parquet(
+            f"{table}/quarantine/{uuid.uuid4().hex}"
+        )
     return _read(spark, f"{table}/rows", RAW_SCHEMA)
 
 
