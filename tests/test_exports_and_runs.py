@@ -1,5 +1,7 @@
 """Loading CSV exports, the run log, and experiments over small tables."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +107,11 @@ def test_experiment_uses_the_settings_it_is_given(spark, data_root):
         detector_runs.Settings(models=("svm",))
 
 
+def test_five_folds_are_fitted_at_once(spark):
+    together = threading.Barrier(5)
+    assert len(detector_runs.in_parallel(spark, lambda _: together.wait(20), range(5))) == 5
+
+
 def test_folds_hold_each_class_in_turn(spark, data_root):
     settings = detector_runs.Settings(models=("rules", "isolation_forest"), resampling="none")
     found = detector_runs.cross_validate(spark, f"{data_root}/sf0.001", "paysim", settings, folds=3)
