@@ -73,6 +73,21 @@ def test_token_files_equal_the_library(spark, folder):
         start += len(ids)
 
 
+def test_encoder_keeps_the_pieces_used_most(folder, monkeypatch):
+    """Made-up texts, each with words of its own beside a common one."""
+    monkeypatch.setattr(token_files, "REMEMBERED", 40)
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    encoder, library, merged = token_files.PieceEncoder(path), own(folder, "byte_bpe_50k.json"), []
+    merge = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda piece: merged.append(piece) or merge(piece))
+    for last in "abcdefghijklmnopqrst":
+        text = "".join(f" common qz{first}x{last}" for first in "abcde")
+        ids, counts = encoder.encode(pa.array([text, ""]))
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == expected and counts.tolist() == [len(expected), 0]
+    assert merged.count(" common") == 1 and len(encoder.known) < len(set(merged)) == 101
+
+
 def test_token_files_of_odd_rows(odd_docs, no_docs, folder):
     path = os.path.join(folder, "byte_bpe_50k.json")
     assert token_files.token_file_digests(odd_docs, path).count() == 10

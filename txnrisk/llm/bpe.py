@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.frames import read
-from txnrisk.llm.words import PLAIN, byte_letters, distinct_pieces, gather, lower_words, runs, tokenizer
+from txnrisk.llm.words import PLAIN, byte_table, distinct_pieces, gather, lower_words, runs, tokenizer
 
 LEXICON_WORDS = 100_000
 #: Distinct words that a worker counts before it passes them on, and merged words that it remembers.
@@ -49,8 +49,8 @@ class Vocabulary:
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word by the file's ranked merges."""
-        letters = map(byte_letters().__getitem__, word.encode(errors="surrogateescape"))
-        return [t.id for t in self.model.tokenize("".join(letters))]
+        letters = word.encode(errors="surrogateescape").decode("latin-1").translate(byte_table())
+        return [t.id for t in self.model.tokenize(letters)]
 
     def tokens(self) -> pa.Array:
         """The string of each id."""

@@ -34,7 +34,7 @@ BLOCK_IDS = 1 << 21
 PAIRS_PER_PASS = 2048
 PASSES = 6
 LEAST_COUNT = 16
-#: Ids of distinct pieces that a worker remembers.
+#: Ids of distinct pieces that a worker remembers. Beyond that it keeps half of them, those used most.
 REMEMBERED = 2_000_000
 #: Characters that are cut into pieces at a time.
 RUN_CHARACTERS = 1 << 22
@@ -45,13 +45,19 @@ class PieceEncoder:
 
     def __init__(self, path: str):
         self.vocabulary = vocabulary(path)
+        # The row of each piece, in ascending order. Row i of the flat table of ids starts at ``starts[i]``.
         self.known: dict[str, int] = {}
-        self.clear()
-
-    def clear(self) -> None:
-        """Forget all pieces. Row i of the flat table of ids starts at ``starts[i]``."""
-        self.known.clear()
-        self.table, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.table, self.starts, self.uses = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def forget_rare(self) -> None:
+        """Forget the least used pieces, so that half the room is free."""
+        lengths = np.diff(self.starts)
+        order = np.argsort(-self.uses, kind="stable")
+        kept = np.sort(order[np.cumsum(lengths[order]) <= REMEMBERED // 2])
+        pieces = list(self.known)
+        self.known = {pieces[row]: place for place, row in enumerate(kept.tolist())}
+        self.table, self.uses = gather(self.table, self.starts[kept], lengths[kept]), self.uses[kept]
+        self.starts = np.r_[0, np.cumsum(lengths[kept])]
 
     def _ids(self, piece: str) -> list[int]:
         if PLAIN.fullmatch(piece) and not self.vocabulary.special_pattern.search(piece):
@@ -63,15 +69,18 @@ class PieceEncoder:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)]
         self.table = np.r_[self.table, np.fromiter(chain.from_iterable(ids), np.int32)]
+        self.uses = np.r_[self.uses, np.zeros(len(ids), np.int64)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and how many each text has."""
         codes, distinct, counts = distinct_pieces(texts, self.vocabulary.special, spaced=True)
         if len(self.table) > REMEMBERED:
-            self.clear()
+            self.forget_rare()
         if new := [piece for piece in distinct if piece not in self.known]:
             self._learn(new)
-        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[codes]
+        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[rows] += np.bincount(codes, minlength=len(distinct))
+        rows = rows[codes]
         lengths = np.diff(self.starts)[rows]
         bounds = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(counts)]]
         return gather(self.table, self.starts[rows], lengths), np.diff(bounds)
@@ -90,9 +99,11 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     Pairs are replaced many at a time. Where chosen pairs overlap, every other one from the left of the
     overlap is replaced."""
     first = int(ids.max(initial=0)) + 1
-    sequence, rules, lengths = ids.astype(np.int64), [], [np.ones(first, np.int64)]
+    # Pairs of short symbols fit into half the room, and are sorted faster.
+    bits, kind = (16, np.uint32) if first + PASSES * PAIRS_PER_PASS <= 1 << 16 else (32, np.int64)
+    sequence, rules, lengths = ids.astype(kind), [], [np.ones(first, np.int64)]
     for _ in range(PASSES):
-        pairs = sequence[:-1] << 32 | sequence[1:]
+        pairs = sequence[:-1] << bits | sequence[1:]
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
         counts = np.diff(np.r_[starts, len(ordered)])
@@ -101,11 +112,12 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
             break
         best = frequent[np.argsort(-counts[frequent], kind="stable")[:PAIRS_PER_PASS]]
         chosen = np.sort(ordered[starts[best]])
+        rule = np.c_[chosen >> bits, chosen & (1 << bits) - 1].astype(np.int64)
         # Most places are ruled out by their left or right id alone.
         expansion = np.concatenate(lengths)
         symbol = len(expansion)
         left, right = np.zeros((2, symbol), bool)
-        left[chosen >> 32], right[chosen & 0xFFFFFFFF] = True, True
+        left[rule[:, 0]], right[rule[:, 1]] = True, True
         likely = np.flatnonzero(left[sequence[:-1]] & right[sequence[1:]])
         place = np.minimum(np.searchsorted(chosen, pairs[likely]), len(chosen) - 1)
         found = chosen[place] == pairs[likely]
@@ -114,13 +126,12 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, place_in_run, 0))
         every_other = (place_in_run - run_start) % 2 == 0
         at, place = at[every_other], place[every_other]
-        rule = np.c_[chosen >> 32, chosen & 0xFFFFFFFF]
         rules.append(rule)
         lengths.append(expansion[rule].sum(1))
         sequence[at] = symbol + place
         sequence = np.delete(sequence, at + 1)
     rules = np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
-    return rules, np.concatenate(lengths)[first:], sequence, first
+    return rules, np.concatenate(lengths)[first:], sequence.astype(np.int64), first
 
 
 def expand(rules: np.ndarray, lengths: np.ndarray, sequence: np.ndarray, first: int) -> np.ndarray:

@@ -30,6 +30,12 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+@cache
+def byte_table() -> dict[int, str]:
+    """``byte_letters`` for ``str.translate``."""
+    return dict(enumerate(byte_letters()))
+
+
 @cache
 def tokenizer(path: str) -> Tokenizer:
     # Spark runs a worker for each core already.
